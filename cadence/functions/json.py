@@ -1,15 +1,22 @@
 """Reading scalars out of JSON text.
 
-Each JSON document is parsed once into a ``VARIANT`` (``try_parse_json``), and
-fields are read from the variant, so several fields cost one parse.  A field is
-a *scalar* when it is a string, number or boolean; a missing field, JSON null,
-an object or an array reads as null.  Unparseable text (including truncated
-documents and objects with repeated names) parses to null.
+Each JSON document is parsed once into a ``VARIANT`` (``try_parse_json``).  Each
+field of interest is then *probed* once, giving a struct of its JSON text
+(``raw``: ``'"abc"'``, ``'42'``, ``'{...}'``, ``'null'`` or SQL null when the
+field is missing) and its string read (``text``).  Kind, scalar text and integer
+value are cheap string expressions over that probe, which keeps generated code
+small even when many fields are read.
+
+A field is a *scalar* when it is a string, number or boolean; a missing field,
+JSON null, an object or an array reads as null.  Unparseable text (including
+truncated documents and objects with repeated names) parses to null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.numbers import parse_int_text
@@ -28,40 +35,74 @@ def json_field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def json_kind(v: Column, path: str) -> Column:
-    """Kind of the value at ``path``: 'string', 'number', 'boolean', 'object',
-    'array', 'null' (JSON null) or SQL null when the field is missing."""
-    text = F.to_json(json_field(v, path))
-    first = F.substring(text, 1, 1)
+def probe(v: Column, path: str) -> Column:
+    """Struct ``(raw, text)`` for the value at ``path`` of variant ``v``."""
+    return F.struct(F.to_json(json_field(v, path)).alias("raw"),
+                    F.try_variant_get(v, path, "string").alias("text"))
+
+
+def with_probes(df: DataFrame, probes: dict[str, tuple[Column, str]]) -> DataFrame:
+    """Add one probe column per entry ``name -> (variant, path)``."""
+    return df.select("*", *[probe(v, path).alias(name) for name, (v, path) in probes.items()])
+
+
+def kind_of(p: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array', 'null' (JSON null) or
+    SQL null (missing) for a probe."""
+    raw = p["raw"]
+    first = F.substring(raw, 1, 1)
     return (F.when(first == '"', F.lit("string"))
             .when(first == "{", F.lit("object"))
             .when(first == "[", F.lit("array"))
-            .when(text == "null", F.lit("null"))
-            .when(text.isin("true", "false"), F.lit("boolean"))
-            .when(text.isNotNull(), F.lit("number")))
+            .when(raw == "null", F.lit("null"))
+            .when(raw.isin("true", "false"), F.lit("boolean"))
+            .when(raw.isNotNull(), F.lit("number")))
 
 
-def json_scalar(v: Column, path: str) -> Column:
-    """Text of the scalar at ``path``: strings as they are, numbers and booleans as
-    JSON text.  Null when missing, JSON null, an object or an array."""
-    text = F.try_variant_get(v, path, "string")
-    # A string read of an object or array returns its JSON text; only then is
-    # the more expensive kind check needed.
-    maybe_container = text.startswith("{") | text.startswith("[")
-    return F.when(maybe_container & json_kind(v, path).isin("object", "array"),
-                  F.lit(None).cast("string")).otherwise(text)
+def is_scalar(p: Column) -> Column:
+    """True when the probed value is a string, number or boolean."""
+    raw = p["raw"]
+    first = F.substring(raw, 1, 1)
+    return F.coalesce(~first.isin("{", "[") & (raw != "null"), F.lit(False))
 
 
-def json_int(v: Column, path: str, accept_text: bool = True, type_name: str = "bigint") -> Column:
-    """Integer at ``path``: a JSON number with an integer value, or (if
-    ``accept_text``) a string holding integer text.  Null for anything else."""
-    kind = json_kind(v, path)
-    raw = F.to_json(json_field(v, path))
-    from_number = F.when(
-        raw.rlike(_INTEGRAL_NUMBER),
-        F.regexp_extract(raw, _INTEGRAL_NUMBER, 1).try_cast(type_name))
-    result = F.when(kind == "number", from_number)
+def is_absent(p: Column) -> Column:
+    """Missing or JSON null."""
+    return p["raw"].isNull() | (p["raw"] == "null")
+
+
+def scalar_of(p: Column) -> Column:
+    """Scalar text: strings as they are, numbers and booleans as JSON text."""
+    return F.when(is_scalar(p), p["text"])
+
+
+def int_of(p: Column, accept_text: bool = True, type_name: str = "bigint") -> Column:
+    """Integer value: a JSON number with an integer value, or (if
+    ``accept_text``) a string holding integer text; null for anything else."""
+    raw = p["raw"]
+    first = F.substring(raw, 1, 1)
+    number = F.when(raw.rlike(_INTEGRAL_NUMBER),
+                    F.regexp_extract(raw, _INTEGRAL_NUMBER, 1).try_cast(type_name))
+    result = F.when(first.rlike("[-0-9]"), number)
     if accept_text:
-        result = result.when(kind == "string",
-                             parse_int_text(F.try_variant_get(v, path, "string"), type_name))
+        result = result.when(first == '"', parse_int_text(p["text"], type_name))
     return result
+
+
+def json_scalar(v: Column, path: str) -> Column:
+    """One-off scalar read (see :func:`scalar_of`)."""
+    return scalar_of(probe(v, path))
+
+
+def json_int(v: Column, path: str, accept_text: bool = True, type_name: str = "bigint") -> Column:
+    """One-off integer read (see :func:`int_of`)."""
+    return int_of(probe(v, path), accept_text, type_name)
+
+
+def json_kind(v: Column, path: str) -> Column:
+    """One-off kind read (see :func:`kind_of`)."""
+    return kind_of(probe(v, path))
+
+
+def drop_probes(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return df.drop(*names)

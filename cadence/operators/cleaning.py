@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import json_int, json_kind, json_scalar, parse_json
+from cadence.functions.json import (int_of, is_scalar, parse_json, scalar_of,
+                                    with_probes)
 from cadence.functions.time import parse_timestamp
 
 # Attribute names every clean lead carries, in map order.
 LEAD_ATTRIBUTES = ("company", "job_title", "industry", "region")
-# Scalar lead fields read from the change images, with their defaults.
-LEAD_TEXT_DEFAULTS = {"email": "", "first_name": "", "last_name": "", "status": ""}
+# Scalar lead fields read from the change images.
+LEAD_SCALARS = ("m_id", "email", "first_name", "last_name", "lead_score", "status", "created_at")
 # Top-level fields of a program payload.
 PROGRAM_FIELDS = ("program_id", "name", "channel", "status", "workspace")
 
@@ -77,34 +78,36 @@ def unwrap_cdc(df: DataFrame) -> DataFrame:
     is non-null (even if unreadable) and otherwise from ``before``.  The envelope
     ``op`` is carried along but does not change the fields.
     """
-    after, before = parse_json("after"), parse_json("before")
-    parsed = df.select("*", after.alias("__a"), before.alias("__b"))
-    a, b = F.col("__a"), F.col("__b")
+    parsed = df.select("*", parse_json("after").alias("__a"), parse_json("before").alias("__b"))
+    image = F.when(F.col("after").isNotNull(), F.col("__a")).otherwise(F.col("__b"))
+    probes = {}
+    for f in LEAD_SCALARS:
+        probes[f"__a_{f}"] = (F.col("__a"), f"$.{f}")
+        probes[f"__b_{f}"] = (F.col("__b"), f"$.{f}")
+    for attr in LEAD_ATTRIBUTES:
+        probes[f"__i_{attr}"] = (image, f"$.attributes.{attr}")
+    probed = with_probes(parsed, probes)
 
-    def pick(path: str, reader, default):
-        present_a = json_kind(a, path).isin("string", "number", "boolean")
-        present_b = json_kind(b, path).isin("string", "number", "boolean")
-        return (F.when(present_a, reader(a, path)).when(present_b, reader(b, path))
-                .otherwise(default))
+    def pick(f: str, reader, default: Column) -> Column:
+        pa, pb = F.col(f"__a_{f}"), F.col(f"__b_{f}")
+        return F.when(is_scalar(pa), reader(pa)).when(is_scalar(pb), reader(pb)).otherwise(default)
 
     fields = {
-        "m_id": pick("$.m_id", lambda v, p: json_int(v, p, type_name="bigint"),
-                     F.lit(0).cast("bigint")),
+        "m_id": pick("m_id", lambda p: int_of(p, type_name="bigint"), F.lit(0).cast("bigint")),
+        "email": pick("email", scalar_of, F.lit("")),
+        "first_name": pick("first_name", scalar_of, F.lit("")),
+        "last_name": pick("last_name", scalar_of, F.lit("")),
+        "lead_score": pick("lead_score", lambda p: int_of(p, type_name="int"),
+                           F.lit(0).cast("int")),
+        "status": pick("status", scalar_of, F.lit("")),
     }
-    for name, default in LEAD_TEXT_DEFAULTS.items():
-        if name == "status":
-            continue
-        fields[name] = pick(f"$.{name}", json_scalar, F.lit(default))
-    fields["lead_score"] = pick("$.lead_score", lambda v, p: json_int(v, p, type_name="int"),
-                                F.lit(0).cast("int"))
-    fields["status"] = pick("$.status", json_scalar, F.lit(""))
-    image = F.when(F.col("after").isNotNull(), a).otherwise(b)
     attrs = []
     for attr in LEAD_ATTRIBUTES:
-        attrs += [F.lit(attr), F.coalesce(json_scalar(image, f"$.attributes.{attr}"), F.lit(""))]
+        attrs += [F.lit(attr), F.coalesce(scalar_of(F.col(f"__i_{attr}")), F.lit(""))]
     fields["attributes"] = F.create_map(*attrs)
-    fields["created_at"] = parse_timestamp(pick("$.created_at", json_scalar, F.lit(None)))
-    return parsed.select("_seq", *[c.alias(n) for n, c in fields.items()],
+    fields["created_at"] = parse_timestamp(pick("created_at", scalar_of,
+                                                F.lit(None).cast("string")))
+    return probed.select("_seq", *[c.alias(n) for n, c in fields.items()],
                          "op", "source_ts_ms")
 
 
@@ -128,13 +131,13 @@ def shred_payload(df: DataFrame, col: str = "payload",
                   fields: Sequence[str] = PROGRAM_FIELDS) -> DataFrame:
     """Schemaless JSON to one text column per top-level scalar field, plus
     ``parsed`` (the payload is valid JSON) and the integer ``program_key``."""
-    v = parse_json(col)
-    out = df.select("*", v.alias("__v"))
-    cols = [json_scalar(F.col("__v"), f"$.{f}").alias(f) for f in fields]
-    return out.select(
-        *[c for c in df.columns if c not in fields and c != col], *cols,
+    parsed = df.select("*", parse_json(col).alias("__v"))
+    probed = with_probes(parsed, {f"__p_{f}": (F.col("__v"), f"$.{f}") for f in fields})
+    keep = [c for c in df.columns if c not in fields and c != col]
+    return probed.select(
+        *keep, *[scalar_of(F.col(f"__p_{f}")).alias(f) for f in fields],
         F.col("__v").isNotNull().alias("parsed"),
-        json_int(F.col("__v"), "$.program_id").alias("program_key"))
+        int_of(F.col("__p_program_id")).alias("program_key"))
 
 
 def program_rejection() -> Column:

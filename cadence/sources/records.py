@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import json_int, json_kind, json_scalar, parse_json
+from cadence.functions.json import (int_of, is_absent, kind_of, parse_json, scalar_of,
+                                    with_probes)
 from cadence.operators.changelog import distinct_arrivals
 
 # Valid range of epoch milliseconds for a Spark timestamp (years 1 to 9999).
@@ -62,36 +63,40 @@ def decode_activity_records(df: DataFrame, dedupe: bool = True) -> DataFrame:
     parsed = df.select("*", parse_json("record_key").alias("__k"),
                        parse_json("record_value").alias("__v"))
     v = F.col("__v")
-
-    def kind(field: str) -> Column:
-        return json_kind(v, f"$.{field}")
-
-    problems = [F.when(F.col("record_value").isNotNull() & v.isNull(), F.lit("value is not valid JSON")),
-                F.when(v.isNotNull() & (json_kind(v, "$") != "object"),
+    probes = {f"__p_{f}": (v, f"$.{f}") for f in ACTIVITY_VALUE_FIELDS}
+    probes["__p_root"] = (v, "$")
+    probes["__p_key"] = (F.col("__k"), "$.activity_id")
+    probed = with_probes(parsed, probes).withColumn(
+        "__meta", F.try_variant_get(v, "$.metadata", "map<string,variant>"))
+
+    def p(f: str) -> Column:
+        return F.col(f"__p_{f}")
+
+    ints = {f: int_of(p(f), accept_text=False) for f in _INT_FIELDS}
+    problems = [F.when(F.col("record_value").isNotNull() & v.isNull(),
+                       F.lit("value is not valid JSON")),
+                F.when(v.isNotNull() & (kind_of(p("root")) != "object"),
                        F.lit("value is not a JSON object"))]
-    ints = {f: json_int(v, f"$.{f}", accept_text=False) for f in _INT_FIELDS}
     for f in _INT_FIELDS:
-        present = kind(f).isNotNull() & (kind(f) != "null")
-        problems.append(F.when(present & ints[f].isNull(), F.lit(f"{f} is not an integer")))
+        problems.append(F.when(~is_absent(p(f)) & ints[f].isNull(), F.lit(f"{f} is not an integer")))
     for f in _TEXT_FIELDS:
-        present = kind(f).isNotNull() & (kind(f) != "null")
-        problems.append(F.when(present & (kind(f) != "string"), F.lit(f"{f} is not a string")))
-    meta_variant = F.try_variant_get(v, "$.metadata", "map<string,variant>")
-    meta_ok = (kind("metadata") == "object") & F.forall(
-        F.map_values(meta_variant), lambda x: F.substring(F.to_json(x), 1, 1) == '"')
-    meta_present = kind("metadata").isNotNull() & (kind("metadata") != "null")
-    problems.append(F.when(meta_present & ~meta_ok, F.lit("metadata is not an object of strings")))
-    problems.append(F.when(ints["timestamp"].isNotNull()
-                           & ~ints["timestamp"].between(_MIN_MILLIS, _MAX_MILLIS),
+        problems.append(F.when(~is_absent(p(f)) & (kind_of(p(f)) != "string"),
+                               F.lit(f"{f} is not a string")))
+    meta_ok = (kind_of(p("metadata")) == "object") & F.forall(
+        F.map_values("__meta"), lambda x: F.substring(F.to_json(x), 1, 1) == '"')
+    problems.append(F.when(~is_absent(p("metadata")) & ~meta_ok,
+                           F.lit("metadata is not an object of strings")))
+    in_range = ints["timestamp"].between(_MIN_MILLIS, _MAX_MILLIS)
+    problems.append(F.when(ints["timestamp"].isNotNull() & ~in_range,
                            F.lit("timestamp is out of range")))
     error = F.concat_ws("; ", *problems)
-    typed = parsed.select(
-        "_seq", json_int(F.col("__k"), "$.activity_id", accept_text=False).alias("key_activity_id"),
+    typed = probed.select(
+        "_seq", int_of(F.col("__p_key"), accept_text=False).alias("key_activity_id"),
         *[ints[f].alias(f) for f in ("activity_id", "lead_id")],
-        *[json_scalar(v, f"$.{f}").alias(f) for f in _TEXT_FIELDS],
-        F.timestamp_millis(F.when(ints["timestamp"].between(_MIN_MILLIS, _MAX_MILLIS),
-                                  ints["timestamp"])).alias("timestamp"),
-        F.when(meta_ok, F.try_variant_get(v, "$.metadata", "map<string,string>")).alias("metadata"),
+        *[scalar_of(p(f)).alias(f) for f in _TEXT_FIELDS],
+        F.timestamp_millis(F.when(in_range, ints["timestamp"])).alias("timestamp"),
+        F.when(meta_ok, F.transform_values(
+            "__meta", lambda _, x: F.try_variant_get(x, "$", "string"))).alias("metadata"),
         F.col("record_value").isNull().alias("_deleted"),
         F.when(error != "", error).alias("_error"),
         "_rowtime", "record_key", "record_value")

@@ -232,3 +232,17 @@ def publish_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def union_activity_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity_records.union_activity_feeds(_raw(spark, source_dir, "activity_log"),
                                                  _raw(spark, source_dir, "activity_messages"))
+
+
+# --- stored tables ----------------------------------------------------------------
+
+def build_activity_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """Build the five keyed tables from the raw feeds into ``out_dir`` (a new
+    folder under the shared checkpoint folder by default)."""
+    from cadence.plans.stored import build_activity_tables as build
+    from cadence.session import run_dir
+    target = out_dir or run_dir(spark, "activity-tables")
+    return build(spark, _raw(spark, source_dir, "activity_log"),
+                 _raw(spark, source_dir, "lead_changes"),
+                 _raw(spark, source_dir, "program_feed"), target)

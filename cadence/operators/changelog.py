@@ -18,10 +18,12 @@ from pyspark.sql import types as T
 _RANK = "__rank"
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str | Column], order: Sequence[Column]
+                   ) -> DataFrame:
     """Keep the first row of each key under ``order`` (give descending columns
     for "newest").  Spark plans ``row_number() == 1`` as a partial group limit
-    before the shuffle and a final one after it."""
+    before the shuffle and a final one after it, so a hot key ships at most one
+    row per task."""
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
@@ -32,16 +34,24 @@ def distinct_arrivals(df: DataFrame, seq: str = "_seq") -> DataFrame:
 
 
 def compact_changelog(df: DataFrame, key: Sequence[str], seq: str = "_seq",
-                      deleted: str = "_deleted") -> DataFrame:
+                      deleted: str = "_deleted", ignored: Column | None = None) -> DataFrame:
     """Current state of a keyed changelog: the last record per key wins; a
     tombstone (``deleted`` true) removes the key, a later value restores it.
-    Rows whose key is entirely null are not keyed: each value row stays."""
+    Rows whose key is entirely null are not keyed: each value row stays.
+    Rows flagged ``ignored`` (e.g. undecodable records) never take part.
+
+    One ranking pass: keyless rows form singleton groups, and ignored rows sort
+    last and are filtered after ranking (a filter placed before the window would
+    be pushed below the projections that compute it and evaluate them twice).
+    """
     has_key = F.lit(False)
     for k in key:
         has_key = has_key | F.col(k).isNotNull()
-    keyed = latest_per_key(df.filter(has_key), key, [F.col(seq).desc()])
-    keyless = df.filter(~has_key)
-    return keyed.unionByName(keyless).filter(~F.col(deleted))
+    skip = F.lit(False) if ignored is None else F.coalesce(ignored, F.lit(False))
+    marked = df.withColumn("__skip", skip)
+    groups = [F.col(k) for k in key] + [F.when(~has_key, F.col(seq))]
+    latest = latest_per_key(marked, groups, [F.col("__skip").asc(), F.col(seq).desc()])
+    return latest.filter(~F.col("__skip") & ~F.col(deleted)).drop("__skip")
 
 
 def comparable(c: Column, dtype: T.DataType) -> Column:

@@ -24,8 +24,8 @@ def ingest_activity_records(records: DataFrame) -> DataFrame:
 def compact_activity_records(ingested: DataFrame) -> DataFrame:
     """Current topic state: last record per key wins, tombstones delete, keyless
     values all stay; undecodable records are ignored."""
-    ok = ingested.filter(F.col("_error").isNull())
-    return compact_changelog(ok, ["key_activity_id"]).select(*COMPACT_COLUMNS)
+    return compact_changelog(ingested, ["key_activity_id"],
+                             ignored=F.col("_error").isNotNull()).select(*COMPACT_COLUMNS)
 
 
 def fill_activity_defaults(compacted: DataFrame, now: str) -> DataFrame:

@@ -52,17 +52,20 @@ def fact_record_snapshot(records: DataFrame) -> DataFrame:
     restores it.  ``first_seq`` is the first value after the key's last
     tombstone, the row's position in the consumer's insertion order.
     """
-    decoded = decode_fact_records(records).filter(~F.col("is_error"))
+    decoded = decode_fact_records(records)
     row_key = (F.when(F.col("record_key").isNotNull(), F.col("record_key"))
                .when(~F.col("_deleted"), F.concat(F.lit("anon:"), F.col("_seq").cast("string"))))
-    keyed = decoded.withColumn("row_key", row_key).filter(F.col("row_key").isNotNull())
-    current = latest_per_key(keyed, ["row_key"], [F.col("_seq").desc()]).filter(~F.col("_deleted"))
-    last_tomb = keyed.filter(F.col("_deleted")).groupBy("row_key").agg(
-        F.max("_seq").alias("__last_tomb"))
-    values = keyed.filter(~F.col("_deleted")).select("row_key", "_seq")
-    first = (values.join(last_tomb, "row_key", "left")
-             .filter(F.col("__last_tomb").isNull() | (F.col("_seq") > F.col("__last_tomb")))
-             .groupBy("row_key").agg(F.min("_seq").alias("first_seq")))
+    keyed = decoded.withColumn("row_key", row_key)
+    usable = ~F.col("is_error") & F.col("row_key").isNotNull()
+    current = latest_per_key(keyed, ["row_key"], [F.col("is_error").asc(), F.col("_seq").desc()]
+                             ).filter(usable & ~F.col("_deleted"))
+    last_tomb = keyed.groupBy("row_key").agg(
+        F.max(F.when(F.col("_deleted"), F.col("_seq"))).alias("__last_tomb"))
+    after_tomb = (~F.col("_deleted") & ~F.col("is_error")
+                  & (F.col("__last_tomb").isNull() | (F.col("_seq") > F.col("__last_tomb"))))
+    first = (keyed.select("row_key", "_seq", "_deleted", "is_error")
+             .join(last_tomb, "row_key")
+             .groupBy("row_key").agg(F.min(F.when(after_tomb, F.col("_seq"))).alias("first_seq")))
     return current.join(first, "row_key", "left").select(
         "row_key", "month", "program_name", "nb_activities", "first_seq", "_seq")
 

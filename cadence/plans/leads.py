@@ -22,9 +22,11 @@ def lead_versions(raw: DataFrame) -> DataFrame:
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Newest version per integer ``m_id``: largest ``source_ts_ms`` (null
     lowest), ties to the later arrival.  Op codes are not consulted."""
-    keyed = versions.filter(F.col("m_id").isNotNull())
-    return latest_per_key(keyed, ["m_id"], [F.col("source_ts_ms").desc_nulls_last(),
-                                            F.col("_seq").desc()])
+    # Ranked before the null-id filter: versions without an integer id share one
+    # group that the partial group limit shrinks to a row per task.
+    newest = latest_per_key(versions, ["m_id"], [F.col("source_ts_ms").desc_nulls_last(),
+                                                 F.col("_seq").desc()])
+    return newest.filter(F.col("m_id").isNotNull())
 
 
 def clean_leads(raw: DataFrame, deletes: str = "keep") -> DataFrame:

@@ -30,10 +30,10 @@ def clean_programs(feed: DataFrame) -> DataFrame:
     Validation comes first (so a program later set to Draft keeps its last valid
     version); then the latest record time wins, ties to the later arrival.
     """
-    valid = program_versions(feed).filter(F.col("reason").isNull())
-    latest = latest_per_key(valid, ["program_key"], [F.col("_rowtime").desc_nulls_last(),
-                                                     F.col("_seq").desc()])
-    return latest.select(F.col("program_key").alias("program_id"), "name", "channel", "status",
+    versions = program_versions(feed).withColumn("__usable", F.col("reason").isNull())
+    latest = latest_per_key(versions, ["program_key"], [
+        F.col("__usable").desc(), F.col("_rowtime").desc_nulls_last(), F.col("_seq").desc()])
+    return latest.filter(F.col("__usable")).select(F.col("program_key").alias("program_id"), "name", "channel", "status",
                          "workspace")
 
 

@@ -246,3 +246,108 @@ def build_activity_tables(spark: SparkSession, source_dir: str, out_dir: str | N
     return build(spark, _raw(spark, source_dir, "activity_log"),
                  _raw(spark, source_dir, "lead_changes"),
                  _raw(spark, source_dir, "program_feed"), target)
+
+
+# --- continuous jobs (run until the available input is consumed) ------------------
+
+def run_to_end(query) -> None:
+    from cadence.streaming.jobs import run_to_end as finish
+    finish(query)
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from cadence.session import run_dir
+    root = run_dir(spark, job)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from cadence.streaming.sources import read_feed_stream
+    configure(spark)
+    return read_feed_stream(spark, source_dir, name)
+
+
+def stream_load_activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming.jobs import start_load_activity_log
+    table, checkpoint = _stream_dirs(spark, "activity-log-stream")
+    run_to_end(start_load_activity_log(_feed(spark, source_dir, "activity_log"), table,
+                            checkpoint))
+    return spark.read.parquet(table)
+
+
+def stream_clean_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.plans.stored import clean_activity_store, clean_activity_table
+    from cadence.streaming.jobs import start_clean_activities
+    table, checkpoint = _stream_dirs(spark, "clean-activities-stream")
+    store = clean_activity_store(spark, table)
+    run_to_end(start_clean_activities(_feed(spark, source_dir, "activity_log"), store,
+                           checkpoint))
+    return clean_activity_table(store)
+
+
+def stream_latest_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.plans.stored import clean_lead_table, lead_state_store
+    from cadence.streaming.jobs import start_latest_leads
+    table, checkpoint = _stream_dirs(spark, "lead-stream")
+    store = lead_state_store(spark, table)
+    run_to_end(start_latest_leads(_feed(spark, source_dir, "lead_changes"), store,
+                       checkpoint))
+    return clean_lead_table(store)
+
+
+def stream_latest_programs(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming.jobs import latest_program_table, program_store, start_latest_programs
+    table, checkpoint = _stream_dirs(spark, "program-stream")
+    store = program_store(spark, table)
+    run_to_end(start_latest_programs(_feed(spark, source_dir, "program_feed"), store,
+                          checkpoint))
+    return latest_program_table(store)
+
+
+def stream_ingest_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming.jobs import ingested_current_table, start_ingest_activity_records
+    table, checkpoint = _stream_dirs(spark, "record-ingest-stream")
+    run_to_end(start_ingest_activity_records(_feed(spark, source_dir, "activity_messages"), table,
+                                  checkpoint))
+    return ingested_current_table(spark, table)
+
+
+def stream_program_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming.jobs import emitted_window_counts, start_program_window_counts
+    table, checkpoint = _stream_dirs(spark, "window-count-stream")
+    run_to_end(start_program_window_counts(_feed(spark, source_dir, "activity_log"), table,
+                                checkpoint))
+    return emitted_window_counts(spark, table)
+
+
+def _run_activity_model(spark: SparkSession, source_dir: str, job: str):
+    from cadence.plans.incremental import ActivityModel
+    from cadence.streaming.jobs import start_enriched_activities, tagged_union
+    table, checkpoint = _stream_dirs(spark, job)
+    model = ActivityModel(spark, table)
+    feed = tagged_union(_feed(spark, source_dir, "activity_log"),
+                        _feed(spark, source_dir, "lead_changes"),
+                        _feed(spark, source_dir, "program_feed"))
+    run_to_end(start_enriched_activities(feed, model, checkpoint))
+    return model
+
+
+def stream_enriched_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run_activity_model(spark, source_dir, "dimension-stream").dimension_table()
+
+
+def stream_activity_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _run_activity_model(spark, source_dir, "fact-stream").fact_table()
+
+
+def stream_window_counts_signed(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming.jobs import signed_dimension_counts
+    return signed_dimension_counts(_run_activity_model(spark, source_dir, "signed-stream"))
+
+
+def stream_dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadence.streaming.jobs import latest_dashboard_metrics, start_dashboard_metrics
+    table, checkpoint = _stream_dirs(spark, "dashboard-stream")
+    run_to_end(start_dashboard_metrics(_feed(spark, source_dir, "window_count_records"), table,
+                            checkpoint))
+    return latest_dashboard_metrics(spark, table)

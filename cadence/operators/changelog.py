@@ -29,8 +29,11 @@ def latest_per_key(df: DataFrame, key: Sequence[str | Column], order: Sequence[C
 
 
 def distinct_arrivals(df: DataFrame, seq: str = "_seq") -> DataFrame:
-    """One row per arrival position; redelivered copies share ``seq`` and are identical."""
-    return df.dropDuplicates([seq])
+    """One row per arrival position; redelivered copies share ``seq`` and are
+    identical, so any copy will do.  Copies are combined map-side before the
+    shuffle, so a heavily redelivered record costs one row per task."""
+    others = [c for c in df.columns if c != seq]
+    return df.groupBy(seq).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
 
 
 def compact_changelog(df: DataFrame, key: Sequence[str], seq: str = "_seq",

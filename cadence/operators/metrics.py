@@ -137,6 +137,6 @@ def histogram_arrays(series: DataFrame) -> DataFrame:
         F.transform("__v", lambda x: x["month"]).alias("months")).alias("__e"))
     listed = per_series.agg(F.sort_array(F.collect_list("__e")).alias("__l"))
     return listed.select(
-        F.coalesce(F.element_at("__l", 1)["months"], F.array().cast("array<string>"))
+        F.coalesce(F.try_element_at("__l", F.lit(1))["months"], F.array().cast("array<string>"))
         .alias("histogram_months"),
         F.transform("__l", lambda x: x["s"]).alias("histogram_series"))

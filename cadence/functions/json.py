@@ -42,8 +42,26 @@ def probe(v: Column, path: str) -> Column:
 
 
 def with_probes(df: DataFrame, probes: dict[str, tuple[Column, str]]) -> DataFrame:
-    """Add one probe column per entry ``name -> (variant, path)``."""
-    return df.select("*", *[probe(v, path).alias(name) for name, (v, path) in probes.items()])
+    """Add probe columns ``<name>__raw`` and ``<name>__text`` per entry
+    ``name -> (variant, path)``; read them back with :func:`probed`.
+
+    The two parts are separate top-level columns on purpose: the optimizer
+    inlines field reads of a struct column into every consumer, which would
+    repeat the JSON work once per use."""
+    cols = []
+    for name, (v, path) in probes.items():
+        cols += [F.to_json(json_field(v, path)).alias(f"{name}__raw"),
+                 F.try_variant_get(v, path, "string").alias(f"{name}__text")]
+    return df.select("*", *cols)
+
+
+def probed(name: str) -> Column:
+    """The probe added by :func:`with_probes` under ``name``, as a struct."""
+    return F.struct(F.col(f"{name}__raw").alias("raw"), F.col(f"{name}__text").alias("text"))
+
+
+def probe_columns(names) -> list[str]:
+    return [f"{n}__{part}" for n in names for part in ("raw", "text")]
 
 
 def kind_of(p: Column) -> Column:

@@ -50,9 +50,16 @@ def enrich_activities(spark: SparkSession, source_dir: str) -> DataFrame:
                                        clean_programs(spark, source_dir))
 
 
+def activity_programs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dimension's rows without lead columns (see
+    :func:`cadence.plans.dimension.activity_programs`)."""
+    return dimension.activity_programs(clean_activities(spark, source_dir),
+                                       clean_programs(spark, source_dir))
+
+
 def program_activity_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct activities per program per 4-hour window, from the raw feeds."""
-    return fact.program_activity_fact(enrich_activities(spark, source_dir))
+    return fact.program_activity_fact(activity_programs(spark, source_dir))
 
 
 # --- fact variants ----------------------------------------------------------------
@@ -62,11 +69,11 @@ def program_activity_fact_by_name(spark: SparkSession, source_dir: str) -> DataF
 
 
 def daily_program_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact.program_activity_fact(enrich_activities(spark, source_dir), size="1 day")
+    return fact.program_activity_fact(activity_programs(spark, source_dir), size="1 day")
 
 
 def channel_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact.channel_window_counts(enrich_activities(spark, source_dir))
+    return fact.channel_window_counts(activity_programs(spark, source_dir))
 
 
 def window_counts_with_unknown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +82,7 @@ def window_counts_with_unknown(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_program_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact.approx_program_window_counts(enrich_activities(spark, source_dir))
+    return fact.approx_program_window_counts(activity_programs(spark, source_dir))
 
 
 # --- dashboard --------------------------------------------------------------------

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import (int_of, is_scalar, parse_json, scalar_of,
+from cadence.functions.json import (int_of, is_scalar, parse_json, probed, scalar_of,
                                     with_probes)
 from cadence.functions.time import parse_timestamp
 
@@ -78,18 +78,22 @@ def unwrap_cdc(df: DataFrame) -> DataFrame:
     is non-null (even if unreadable) and otherwise from ``before``.  The envelope
     ``op`` is carried along but does not change the fields.
     """
-    parsed = df.select("*", parse_json("after").alias("__a"), parse_json("before").alias("__b"))
-    image = F.when(F.col("after").isNotNull(), F.col("__a")).otherwise(F.col("__b"))
-    probes = {}
+    # The before image is parsed only for rows whose after image lacks a
+    # scalar field (deletes, partial updates): most changes carry a full image.
+    after = df.select("*", parse_json("after").alias("__a"))
+    after = with_probes(after, {f"__a_{f}": (F.col("__a"), f"$.{f}") for f in LEAD_SCALARS})
+    complete = F.lit(True)
     for f in LEAD_SCALARS:
-        probes[f"__a_{f}"] = (F.col("__a"), f"$.{f}")
-        probes[f"__b_{f}"] = (F.col("__b"), f"$.{f}")
+        complete = complete & is_scalar(probed(f"__a_{f}"))
+    both = after.withColumn("__b", F.when(~complete, parse_json("before")))
+    image = F.when(F.col("after").isNotNull(), F.col("__a")).otherwise(F.col("__b"))
+    probes = {f"__b_{f}": (F.col("__b"), f"$.{f}") for f in LEAD_SCALARS}
     for attr in LEAD_ATTRIBUTES:
         probes[f"__i_{attr}"] = (image, f"$.attributes.{attr}")
-    probed = with_probes(parsed, probes)
+    frame = with_probes(both, probes)
 
     def pick(f: str, reader, default: Column) -> Column:
-        pa, pb = F.col(f"__a_{f}"), F.col(f"__b_{f}")
+        pa, pb = probed(f"__a_{f}"), probed(f"__b_{f}")
         return F.when(is_scalar(pa), reader(pa)).when(is_scalar(pb), reader(pb)).otherwise(default)
 
     fields = {
@@ -103,11 +107,11 @@ def unwrap_cdc(df: DataFrame) -> DataFrame:
     }
     attrs = []
     for attr in LEAD_ATTRIBUTES:
-        attrs += [F.lit(attr), F.coalesce(scalar_of(F.col(f"__i_{attr}")), F.lit(""))]
+        attrs += [F.lit(attr), F.coalesce(scalar_of(probed(f"__i_{attr}")), F.lit(""))]
     fields["attributes"] = F.create_map(*attrs)
     fields["created_at"] = parse_timestamp(pick("created_at", scalar_of,
                                                 F.lit(None).cast("string")))
-    return probed.select("_seq", *[c.alias(n) for n, c in fields.items()],
+    return frame.select("_seq", *[c.alias(n) for n, c in fields.items()],
                          "op", "source_ts_ms")
 
 
@@ -132,12 +136,12 @@ def shred_payload(df: DataFrame, col: str = "payload",
     """Schemaless JSON to one text column per top-level scalar field, plus
     ``parsed`` (the payload is valid JSON) and the integer ``program_key``."""
     parsed = df.select("*", parse_json(col).alias("__v"))
-    probed = with_probes(parsed, {f"__p_{f}": (F.col("__v"), f"$.{f}") for f in fields})
+    frame = with_probes(parsed, {f"__p_{f}": (F.col("__v"), f"$.{f}") for f in fields})
     keep = [c for c in df.columns if c not in fields and c != col]
-    return probed.select(
-        *keep, *[scalar_of(F.col(f"__p_{f}")).alias(f) for f in fields],
+    return frame.select(
+        *keep, *[scalar_of(probed(f"__p_{f}")).alias(f) for f in fields],
         F.col("__v").isNotNull().alias("parsed"),
-        int_of(F.col("__p_program_id")).alias("program_key"))
+        int_of(probed("__p_program_id")).alias("program_key"))
 
 
 def program_rejection() -> Column:

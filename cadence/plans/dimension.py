@@ -20,6 +20,18 @@ def with_program_ref(activities: DataFrame) -> DataFrame:
     return activities.withColumn("program_id", program_ref())
 
 
+def activity_programs(activities: DataFrame, programs: DataFrame) -> DataFrame:
+    """Clean activities joined to their usable (non-Draft) program.
+
+    This is the dimension without its lead columns.  The lead join is a left
+    join on the leads' unique key, so it neither adds nor drops rows; counts
+    over the dimension (the fact and its variants) are computed from this
+    narrower join and never pay for lead cleaning.
+    """
+    refs = with_program_ref(activities).filter(F.col("program_id").isNotNull())
+    return join_programs(refs, programs)
+
+
 def enrich_activities(activities: DataFrame, leads: DataFrame, programs: DataFrame) -> DataFrame:
     """Each clean activity with its lead and program.
 
@@ -28,9 +40,7 @@ def enrich_activities(activities: DataFrame, leads: DataFrame, programs: DataFra
     program before the lead join shuffles anything.  The lead join is a left
     join, so activities without a clean lead keep null lead columns.
     """
-    refs = with_program_ref(activities).filter(F.col("program_id").isNotNull())
-    with_program = join_programs(refs, programs)
-    return join_leads(with_program, leads).select(*DIMENSION_COLUMNS)
+    return join_leads(activity_programs(activities, programs), leads).select(*DIMENSION_COLUMNS)
 
 
 def activity_program_refs(activities: DataFrame, programs: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from cadence.operators.changelog import distinct_arrivals
 from cadence.operators.cleaning import (program_ref, project_activities, unwrap_cdc,
                                         valid_activity, valid_lead)
-from cadence.operators.enrichment import broadcast_if_small
 from cadence.plans import fact as fact_plan
 from cadence.plans.activities import CLEAN_ACTIVITY_COLUMNS
 from cadence.plans.dimension import DIMENSION_COLUMNS, enrich_activities
@@ -82,19 +81,19 @@ class ActivityModel:
         if activity_rows is not None:
             acts = project_activities(distinct_arrivals(activity_rows).filter(valid_activity()))
             self.activities.write_batch(b, acts)
-            changed.append(("activity_id", self.activities.changes(b)
-                            .filter(F.col("batch_id") == b).select("activity_id").distinct()))
+            changed.append(("activity_id", self.activities.changes(only=b)
+                            .select("activity_id").distinct()))
         if lead_rows is not None:
             versions = unwrap_cdc(distinct_arrivals(lead_rows)).withColumn("valid", valid_lead())
             self.leads.write_batch(b, versions)
-            changed.append(("lead_id", self.leads.changes(b).filter(F.col("batch_id") == b)
+            changed.append(("lead_id", self.leads.changes(only=b)
                             .select(F.col("m_id").alias("lead_id")).distinct()))
         if program_rows is not None:
             valid = program_versions(program_rows).filter(F.col("reason").isNull()).select(
                 F.col("program_key").alias("program_id"), "name", "channel", "status",
                 "workspace", "_rowtime", "_seq")
             self.programs.write_batch(b, valid)
-            changed.append(("program_id", self.programs.changes(b).filter(F.col("batch_id") == b)
+            changed.append(("program_id", self.programs.changes(only=b)
                             .select("program_id").distinct()))
         self._revise(b, changed)
 
@@ -105,7 +104,8 @@ class ActivityModel:
         refs = acts_now.withColumn("program_id", program_ref())
         affected = None
         for col, keys in changed:
-            hit = refs.join(broadcast_if_small(keys), col, "left_semi").select("activity_id")
+            # Key sets of one batch: adaptive execution broadcasts them when small.
+            hit = refs.join(keys, col, "left_semi").select("activity_id")
             affected = hit if affected is None else affected.unionByName(hit)
         affected = affected.distinct()
         touched = acts_now.join(affected, "activity_id", "left_semi")
@@ -141,8 +141,7 @@ class ActivityModel:
 
         # Fact windows occupied before or after by the affected activities.
         start = F.window("activity_ts", self.window)["start"]
-        written = self.dimension.changes(b).filter(
-            (F.col("batch_id") == b) & ~F.col("_deleted")).select(
+        written = self.dimension.changes(only=b).filter(~F.col("_deleted")).select(
             start.alias("window_start"), "program_id")
         groups = written
         if dim_before is not None:

@@ -14,8 +14,12 @@ LEAD_COLUMNS = ("m_id", "email", "first_name", "last_name", "lead_score", "statu
 
 
 def lead_versions(raw: DataFrame) -> DataFrame:
-    """Every envelope (once per arrival) as a typed lead version with ``valid``."""
-    versions = unwrap_cdc(distinct_arrivals(raw))
+    """Every envelope (once per arrival) as a typed lead version with ``valid``.
+
+    Envelopes are unwrapped in the scan tasks and redeliveries collapse after
+    that; the aggregation also keeps the JSON work out of the stage that sorts
+    versions for ranking."""
+    versions = distinct_arrivals(unwrap_cdc(raw))
     return versions.withColumn("valid", valid_lead())
 
 

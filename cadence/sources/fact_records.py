@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import kind_of, parse_json, scalar_of, with_probes
+from cadence.functions.json import kind_of, parse_json, probed, scalar_of, with_probes
 from cadence.functions.numbers import parse_int_text
 from cadence.functions.time import epoch_to_timestamp, iso_to_timestamp, utc_month
 from cadence.operators.changelog import distinct_arrivals
@@ -53,24 +53,24 @@ def decode_fact_records(df: DataFrame) -> DataFrame:
     parsed = df.select("*", parse_json("record_key").alias("__k"),
                        parse_json("record_value").alias("__v"))
     v = F.col("__v")
-    probed = with_probes(parsed, {
+    frame = with_probes(parsed, {
         "__p_root": (v, "$"), "__p_ws": (v, "$.window_start"),
         "__p_name": (v, "$.program_name"), "__p_n": (v, "$.nb_activities"),
         "__p_key": (F.col("__k"), "$")}).withColumn(
         "__key_map", F.try_variant_get(F.col("__k"), "$", "map<string,variant>"))
-    is_object = F.coalesce(kind_of(F.col("__p_root")) == "object", F.lit(False))
+    is_object = F.coalesce(kind_of(probed("__p_root")) == "object", F.lit(False))
     error = F.col("record_value").isNotNull() & ~is_object
     error_text = (F.when(v.isNull(), F.lit("value is not valid JSON"))
                   .otherwise(F.lit("value is not a JSON object")))
-    ws = F.col("__p_ws")
-    name = scalar_of(F.col("__p_name"))
+    ws = probed("__p_ws")
+    name = scalar_of(probed("__p_name"))
     entries = F.array_sort(F.map_entries("__key_map"),
                            lambda a, b: F.when(a["key"] < b["key"], -1)
                            .when(a["key"] > b["key"], 1).otherwise(0))
     key_fields = F.array_join(F.transform(entries, lambda e: F.concat(
         e["key"], F.lit("="),
         _label_text(F.to_json(e["value"]), F.try_variant_get(e["value"], "$", "string")))), "|")
-    key_is_object = kind_of(F.col("__p_key")) == "object"
+    key_is_object = kind_of(probed("__p_key")) == "object"
     source = (F.when(is_object & name.isNotNull(), F.lit("value"))
               .when(key_is_object, F.lit("key_fields"))
               .when(F.col("record_key").isNotNull(), F.lit("key_text"))
@@ -80,11 +80,11 @@ def decode_fact_records(df: DataFrame) -> DataFrame:
                 .when(source == "key_fields", F.when(F.size("__key_map") > 0, key_fields))
                 .when(source == "key_text", F.col("record_key"))
                 .otherwise(F.concat(F.lit("__anon_"), F.col("_seq").cast("string"))))
-    return probed.select(
+    return frame.select(
         "_seq", "_rowtime", "record_key", "record_value",
         error.alias("is_error"), F.when(error, error_text).alias("error_text"),
         F.col("record_value").isNull().alias("_deleted"),
         F.when(is_object, utc_month(window_start_instant(ws))).alias("month"),
         F.when(is_object, name).alias("program_name"),
-        F.when(is_object, count_value(F.col("__p_n"))).alias("nb_activities"),
+        F.when(is_object, count_value(probed("__p_n"))).alias("nb_activities"),
         identity.alias("identity"), source.alias("identity_source"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import (int_of, is_absent, kind_of, parse_json, scalar_of,
-                                    with_probes)
+from cadence.functions.json import (int_of, is_absent, kind_of, parse_json, probed,
+                                    scalar_of, with_probes)
 from cadence.operators.changelog import distinct_arrivals
 
 # Valid range of epoch milliseconds for a Spark timestamp (years 1 to 9999).
@@ -66,11 +66,11 @@ def decode_activity_records(df: DataFrame, dedupe: bool = True) -> DataFrame:
     probes = {f"__p_{f}": (v, f"$.{f}") for f in ACTIVITY_VALUE_FIELDS}
     probes["__p_root"] = (v, "$")
     probes["__p_key"] = (F.col("__k"), "$.activity_id")
-    probed = with_probes(parsed, probes).withColumn(
+    frame = with_probes(parsed, probes).withColumn(
         "__meta", F.try_variant_get(v, "$.metadata", "map<string,variant>"))
 
     def p(f: str) -> Column:
-        return F.col(f"__p_{f}")
+        return probed(f"__p_{f}")
 
     ints = {f: int_of(p(f), accept_text=False) for f in _INT_FIELDS}
     problems = [F.when(F.col("record_value").isNotNull() & v.isNull(),
@@ -90,8 +90,8 @@ def decode_activity_records(df: DataFrame, dedupe: bool = True) -> DataFrame:
     problems.append(F.when(ints["timestamp"].isNotNull() & ~in_range,
                            F.lit("timestamp is out of range")))
     error = F.concat_ws("; ", *problems)
-    typed = probed.select(
-        "_seq", int_of(F.col("__p_key"), accept_text=False).alias("key_activity_id"),
+    typed = frame.select(
+        "_seq", int_of(probed("__p_key"), accept_text=False).alias("key_activity_id"),
         *[ints[f].alias(f) for f in ("activity_id", "lead_id")],
         *[scalar_of(p(f)).alias(f) for f in _TEXT_FIELDS],
         F.timestamp_millis(F.when(in_range, ints["timestamp"])).alias("timestamp"),

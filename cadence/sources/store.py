@@ -20,19 +20,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.changelog import latest_per_key
-from cadence.operators.enrichment import broadcast_if_small
 
 
 def write_table(df: DataFrame, location: str, key: Sequence[str] = (),
-                partitions: int | None = None) -> None:
+                partitions: int | None = None, clustered: bool = False) -> None:
     """Replace the table at ``location`` with ``df``.
 
     With a ``key`` the rows are hash-partitioned and sorted by it, so each file
     holds a disjoint slice of keys and later key lookups read few row groups.
+    ``clustered`` says the rows already come partitioned by the key (for
+    example straight out of a per-key ranking), so only the sort is added.
     """
     out = df
     if key:
-        out = (out.repartition(partitions, *key) if partitions else out.repartition(*key))
+        if not clustered:
+            out = (out.repartition(partitions, *key) if partitions else out.repartition(*key))
         out = out.sortWithinPartitions(*key)
     out.write.mode("overwrite").option("compression", "snappy").parquet(location)
 
@@ -60,6 +62,7 @@ class BatchStore:
         self.key = list(key)
         self.order = list(order)
         self.deleted = deleted
+        self._ids: list[int] | None = None
 
     @property
     def _batches(self) -> str:
@@ -78,30 +81,40 @@ class BatchStore:
         # cheaper reads; the result of reading the store is the same.
         compacted = latest_per_key(changes, self.key, [F.col(c).desc_nulls_last()
                                                        for c in self.order])
-        write_table(compacted, f"{self._batches}/batch_id={int(batch_id)}", self.key)
+        write_table(compacted, f"{self._batches}/batch_id={int(batch_id)}", self.key,
+                    clustered=True)
         marker = self.spark.createDataFrame([(int(batch_id), str(uuid.uuid4()))],
                                             "batch_id long, token string")
         marker.coalesce(1).write.mode("overwrite").json(f"{self._commits}/batch_id={int(batch_id)}")
+        self._ids = sorted(set(self.committed_ids()) | {int(batch_id)})
+
+    def committed_ids(self) -> list[int]:
+        """Ids of committed batches, read once from the commit log and then kept
+        up to date by this writer (one small row per batch)."""
+        if self._ids is None:
+            try:
+                rows = self.spark.read.json(self._commits).select("batch_id").distinct().collect()
+            except Exception as exc:  # nothing committed yet
+                if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                    rows = []
+                else:
+                    raise
+            self._ids = sorted(int(r[0]) for r in rows)
+        return self._ids
 
     def committed(self) -> DataFrame:
-        """Ids of committed batches (one row each)."""
-        try:
-            return self.spark.read.json(self._commits).select("batch_id").distinct()
-        except Exception as exc:  # no batch committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], "batch_id long")
-            raise
-
-    def changes(self, upto: int | None = None) -> DataFrame | None:
-        """Committed change rows (of batches ``<= upto`` if given) with their
-        ``batch_id``; None when there are none."""
-        committed = self.committed()
-        if upto is not None:
-            committed = committed.filter(F.col("batch_id") <= F.lit(int(upto)))
-        if committed.limit(1).count() == 0:
+        """Ids of committed batches as a DataFrame."""
+        return self.spark.createDataFrame([(i,) for i in self.committed_ids()], "batch_id long")
+
+    def changes(self, upto: int | None = None, only: int | None = None) -> DataFrame | None:
+        """Committed change rows (of batches ``<= upto``, or of batch ``only``)
+        with their ``batch_id``; None when there are none."""
+        ids = [i for i in self.committed_ids()
+               if (upto is None or i <= upto) and (only is None or i == only)]
+        if not ids:
             return None
-        rows = self.spark.read.option("basePath", self._batches).parquet(self._batches)
-        return rows.join(broadcast_if_small(committed), "batch_id", "left_semi")
+        paths = [f"{self._batches}/batch_id={i}" for i in ids]
+        return self.spark.read.option("basePath", self._batches).parquet(*paths)
 
     def current(self, columns: Sequence[str] | None = None, keep_deleted: bool = False,
                 upto: int | None = None) -> DataFrame | None:

@@ -53,7 +53,7 @@ def test_clean_activities_stream_with_restart(spark, sf_small, work):
         stream(spark, landing, "activity_log"), store, checkpoint))
     streaming.run_to_end(streaming.start_clean_activities(
         stream(spark, landing, "activity_log"), store, checkpoint))     # restart: nothing new
-    assert store.committed().count() == 3
+    assert store.committed_ids() == [0, 1, 2]
     assert same_rows(stored.clean_activity_table(store), jobs.clean_activities(spark, sf_small))
 
 

@@ -129,3 +129,30 @@ class BatchStore:
             latest = latest.filter(~F.col(self.deleted))
         cols = list(columns) if columns else [c for c in rows.columns if c != "batch_id"]
         return latest.select(*cols)
+
+
+def write_bucketed(df: DataFrame, table: str, key: Sequence[str], buckets: int,
+                   location: str) -> None:
+    """Create or replace catalog table ``table`` at ``location``, hash-bucketed
+    and sorted by ``key`` (Snappy Parquet).  Later joins and aggregations on the
+    key read the buckets without shuffling them again."""
+    (df.write.mode("overwrite").format("parquet").option("compression", "snappy")
+     .option("path", location).bucketBy(buckets, *key).sortBy(*key).saveAsTable(table))
+
+
+def define_model(df: DataFrame, name: str, materialized: str = "view",
+                 location: str | None = None) -> DataFrame:
+    """Name an intermediate result for later SQL: a temporary view (evaluated
+    lazily where it is used) or a stored table at ``location`` (evaluated once,
+    which also cuts lineage).  Returns the DataFrame to select from."""
+    if materialized == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if materialized == "table":
+        if not location:
+            raise ValueError("a stored model needs a location")
+        write_table(df, location)
+        stored = df.sparkSession.read.parquet(location)
+        stored.createOrReplaceTempView(name)
+        return stored
+    raise ValueError("materialized must be 'view' or 'table'")

@@ -90,3 +90,8 @@ TABLE_SPECS = {
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw feed ``<source_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+def load_values(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
+    """An inline typed relation (``INSERT ... VALUES``), e.g. seed rows."""
+    return spark.createDataFrame(rows, schema)

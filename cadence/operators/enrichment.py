@@ -43,13 +43,18 @@ def join_leads(activities: DataFrame, leads: DataFrame) -> DataFrame:
 def join_programs(activities: DataFrame, programs: DataFrame, program_id: str = "program_id",
                   exclude_draft: bool = True) -> DataFrame:
     """Inner join on the program id (an activity without a usable program has no
-    row), keeping programs whose status is not exactly ``'Draft'``."""
+    row), keeping programs whose status is not exactly ``'Draft'``.
+
+    The program side is one row per program.  Spark broadcasts it when its
+    size is under the broadcast threshold, checked from file statistics when
+    planning and again from the actual shuffle size under adaptive execution;
+    a larger program table is joined by shuffling both sides."""
     prog = programs
     if exclude_draft:
         prog = prog.filter(F.col("status") != "Draft")
     prog = prog.select(F.col("program_id").alias(program_id),
                        *[F.col(s).alias(t) for s, t in PROGRAM_COLUMNS.items()])
-    return activities.join(broadcast_if_small(prog), program_id, "inner")
+    return activities.join(prog, program_id, "inner")
 
 
 def lookup_join(df: DataFrame, external: DataFrame, left_on: str, right_on: str,

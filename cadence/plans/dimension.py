@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.cleaning import program_ref
-from cadence.operators.enrichment import (broadcast_if_small, join_leads, join_programs,
-                                          lookup_join)
+from cadence.operators.enrichment import join_leads, join_programs, lookup_join
 
 DIMENSION_COLUMNS = ("activity_id", "lead_id", "activity_type", "primary_attribute_value",
                      "activity_ts", "lead_email", "lead_first_name", "lead_last_name",
@@ -46,8 +45,7 @@ def enrich_activities(activities: DataFrame, leads: DataFrame, programs: DataFra
 def activity_program_refs(activities: DataFrame, programs: DataFrame) -> DataFrame:
     """Why an activity is or is not in the dimension: its program text, the
     parsed id and a status of 'missing', 'not_integer', 'no_program' or 'ok'."""
-    ids = broadcast_if_small(programs.select(F.col("program_id").alias("__pid"))
-                             .withColumn("__known", F.lit(True)))
+    ids = programs.select(F.col("program_id").alias("__pid")).withColumn("__known", F.lit(True))
     refs = activities.select("activity_id", F.col("metadata")["program_id"].alias("program_text"),
                              program_ref().alias("program_id"))
     joined = refs.join(ids, refs["program_id"] == ids["__pid"], "left")

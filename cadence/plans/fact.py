@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.changelog import latest_per_key
-from cadence.operators.enrichment import broadcast_if_small
 from cadence.operators.metrics import tumbling_approx_count, tumbling_distinct_count
 
 FACT_WINDOW = "4 hours"
@@ -49,7 +48,7 @@ def window_counts_with_unknown(activities: DataFrame, programs: DataFrame,
     clean program are labelled 'UNKNOWN'."""
     from cadence.plans.dimension import with_program_ref
     refs = with_program_ref(activities).filter(F.col("program_id").isNotNull())
-    names = broadcast_if_small(programs.select("program_id", F.col("name").alias("program_name")))
+    names = programs.select("program_id", F.col("name").alias("program_name"))
     labelled = refs.join(names, "program_id", "left")
     return tumbling_distinct_count(labelled, "activity_ts", size, ["program_id", _name()],
                                    "activity_id", ids_unique=True).select(*FACT_COLUMNS)

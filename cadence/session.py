@@ -19,11 +19,15 @@ SESSION_SETTINGS = {
 
 
 def build_session(app_name: str = "cadence", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+    ``driver_memory`` matters in local mode, where tasks run inside the driver."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

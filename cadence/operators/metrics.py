@@ -92,34 +92,26 @@ def top_k(totals: DataFrame, k: int = 8) -> DataFrame:
 def top_k_with_other(monthly: DataFrame, k: int = 8) -> DataFrame:
     """Long-form histogram: series 1..k are the top names, series k+1 ``'Other'``
     sums the remaining names per month (present only if such names exist).
-    Every series gets every observed month, zero-filled."""
-    totals = program_totals(monthly)
-    top = top_k(totals, k)
-    # At most k labels plus a flag: bounded, whatever the input size.
-    labels = top.select("rank", "program_name").collect()
-    has_other = totals.limit(k + 1).count() > k
-    series = [(r["rank"], r["program_name"]) for r in labels]
-    if has_other:
-        series.append((k + 1, "Other"))
-    if not series:
-        return monthly.sparkSession.createDataFrame(
-            [], "month string, series_rank int, program_name string, nb_activities bigint")
-    named = [(rank, name) for rank, name in series if rank <= k]
-    other_rank = F.lit(k + 1) if has_other else F.lit(None).cast("int")
-    rank_col = other_rank
-    if named:
-        ranks = F.create_map(*[x for rank, name in named for x in (F.lit(name), F.lit(rank))])
-        rank_col = F.coalesce(ranks[F.col("program_name")], other_rank)
-    ranked = monthly.select("month", rank_col.alias("series_rank"), "nb_activities") \
-        .filter(F.col("series_rank").isNotNull())
-    sums = ranked.groupBy("month", "series_rank").agg(
+    Every series gets every observed month, zero-filled.
+
+    One query: the top names (at most ``k`` rows, so safe to broadcast) label
+    the monthly rows; the list of series (at most ``k + 1`` entries) is a scalar
+    subquery that each observed month explodes into its grid rows.
+    """
+    top = top_k(program_totals(monthly), k).select("program_name", "rank")
+    labelled = monthly.join(F.broadcast(top), "program_name", "left").select(
+        "month",
+        F.coalesce(F.col("rank"), F.lit(k + 1)).cast("int").alias("series_rank"),
+        F.when(F.col("rank").isNull(), F.lit("Other")).otherwise(F.col("program_name"))
+        .alias("program_name"),
+        "nb_activities")
+    sums = labelled.groupBy("month", "series_rank", "program_name").agg(
         F.sum("nb_activities").cast("bigint").alias("nb_activities"))
-    grid = monthly.select("month").distinct().select(
-        "month", F.explode(F.array(*[F.struct(F.lit(r).cast("int").alias("series_rank"),
-                                              F.lit(n).alias("program_name"))
-                                     for r, n in series])).alias("__s"))
+    series = sums.agg(F.sort_array(F.collect_set(F.struct("series_rank", "program_name")))
+                      ).scalar()
+    grid = sums.select("month").distinct().select("month", F.explode(series).alias("__s"))
     grid = grid.select("month", "__s.series_rank", "__s.program_name")
-    out = grid.join(sums, ["month", "series_rank"], "left")
+    out = grid.join(sums.drop("program_name"), ["month", "series_rank"], "left")
     return out.select("month", "series_rank", "program_name",
                       F.coalesce("nb_activities", F.lit(0)).cast("bigint").alias("nb_activities"))
 

@@ -331,7 +331,7 @@ def _run_activity_model(spark: SparkSession, source_dir: str, job: str):
     from cadence.plans.incremental import ActivityModel
     from cadence.streaming.jobs import start_enriched_activities, tagged_union
     table, checkpoint = _stream_dirs(spark, job)
-    model = ActivityModel(spark, table)
+    model = ActivityModel(spark, table, compact_every=20)
     feed = tagged_union(_feed(spark, source_dir, "activity_log"),
                         _feed(spark, source_dir, "lead_changes"),
                         _feed(spark, source_dir, "program_feed"))

@@ -34,10 +34,14 @@ _REV = "__rev"
 class ActivityModel:
     """Stored clean tables, dimension and fact under one folder."""
 
-    def __init__(self, spark: SparkSession, location: str, window: str = FACT_WINDOW):
+    def __init__(self, spark: SparkSession, location: str, window: str = FACT_WINDOW,
+                 compact_every: int | None = None):
         root = location.rstrip("/")
         self.spark = spark
         self.window = window
+        # Fold each store into a new base every ``compact_every`` batches, so that
+        # reading the current state does not grow with the number of batches.
+        self.compact_every = compact_every
         self.activities = BatchStore(spark, f"{root}/clean_activities", ["activity_id"], ["_seq"])
         self.leads = BatchStore(spark, f"{root}/lead_state", ["m_id"], ["source_ts_ms", "_seq"])
         self.programs = BatchStore(spark, f"{root}/program_state", ["program_id"],
@@ -96,6 +100,9 @@ class ActivityModel:
             changed.append(("program_id", self.programs.changes(only=b)
                             .select("program_id").distinct()))
         self._revise(b, changed)
+        if self.compact_every and (b + 1) % self.compact_every == 0:
+            for store in (self.activities, self.leads, self.programs, self.dimension, self.fact):
+                store.compact(b)
 
     def _revise(self, b: int, changed: list[tuple[str, DataFrame]]) -> None:
         acts_now = self.clean_activities(b)

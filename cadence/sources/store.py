@@ -63,6 +63,7 @@ class BatchStore:
         self.order = list(order)
         self.deleted = deleted
         self._ids: list[int] | None = None
+        self._bases: list[int] | None = None
 
     @property
     def _batches(self) -> str:
@@ -72,6 +73,43 @@ class BatchStore:
     def _commits(self) -> str:
         return f"{self.location}/commits"
 
+    @property
+    def _base_root(self) -> str:
+        return f"{self.location}/bases"
+
+    def _read_ids(self, path: str) -> list[int]:
+        try:
+            rows = self.spark.read.json(path).select("batch_id").distinct().collect()
+        except Exception as exc:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return []
+            raise
+        return sorted(int(r[0]) for r in rows)
+
+    def base_ids(self) -> list[int]:
+        """Batch ids at which a compacted base was written."""
+        if self._bases is None:
+            self._bases = self._read_ids(f"{self._base_root}/log")
+        return self._bases
+
+    def compact(self, upto: int | None = None) -> int | None:
+        """Fold all committed batches up to ``upto`` (default: all) into a new
+        base folder; later reads start from the newest base instead of every
+        batch.  The base is written to a folder of its own, so readers of the
+        previous state are never disturbed.  Returns the base's batch id."""
+        ids = [i for i in self.committed_ids() if upto is None or i <= upto]
+        if not ids:
+            return None
+        top = ids[-1]
+        state = self.current(upto=top)
+        write_table(state.withColumn(self.deleted, F.lit(False)),
+                    f"{self._base_root}/data/batch_id={top}", self.key)
+        marker = self.spark.createDataFrame([(top, str(uuid.uuid4()))],
+                                            "batch_id long, token string")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self._base_root}/log/batch_id={top}")
+        self._bases = sorted(set(self.base_ids()) | {top})
+        return top
+
     def write_batch(self, batch_id: int, changes: DataFrame) -> None:
         """Store one batch of changes and commit it.  Writing the same batch id
         again replaces its rows, so a replayed batch changes nothing."""
@@ -109,12 +147,29 @@ class BatchStore:
     def changes(self, upto: int | None = None, only: int | None = None) -> DataFrame | None:
         """Committed change rows (of batches ``<= upto``, or of batch ``only``)
         with their ``batch_id``; None when there are none."""
+        if only is not None:
+            ids = [i for i in self.committed_ids() if i == only]
+            if not ids:
+                return None
+            return self.spark.read.option("basePath", self._batches).parquet(
+                f"{self._batches}/batch_id={only}")
+        bases = [b for b in self.base_ids() if upto is None or b <= upto]
+        start = bases[-1] if bases else None
         ids = [i for i in self.committed_ids()
-               if (upto is None or i <= upto) and (only is None or i == only)]
-        if not ids:
+               if (upto is None or i <= upto) and (start is None or i > start)]
+        parts = []
+        if start is not None:
+            parts.append(self.spark.read.option("basePath", f"{self._base_root}/data").parquet(
+                f"{self._base_root}/data/batch_id={start}"))
+        if ids:
+            parts.append(self.spark.read.option("basePath", self._batches).parquet(
+                *[f"{self._batches}/batch_id={i}" for i in ids]))
+        if not parts:
             return None
-        paths = [f"{self._batches}/batch_id={i}" for i in ids]
-        return self.spark.read.option("basePath", self._batches).parquet(*paths)
+        rows = parts[0]
+        for extra in parts[1:]:
+            rows = rows.unionByName(extra)
+        return rows
 
     def current(self, columns: Sequence[str] | None = None, keep_deleted: bool = False,
                 upto: int | None = None) -> DataFrame | None:

@@ -47,3 +47,45 @@ def test_watermarked_counts_on_a_stream(spark, tmp_path):
     q.stop()
     # One micro-batch: the watermark never passes the only window, so nothing is emitted yet.
     assert spark.sql("SELECT * FROM wm_counts").count() == 0
+
+
+def test_batch_store_compaction_keeps_the_same_current_rows(spark, tmp_path):
+    from cadence.sources.store import BatchStore
+    schema = "k long, v string, seq long, _deleted boolean"
+    batches = [
+        [(1, "a", 1, False), (2, "b", 2, False)],
+        [(1, "c", 3, False), (3, "d", 4, False)],
+        [(2, None, 5, True)],                                  # tombstone for key 2
+        [(2, "e", 6, False), (1, "old", 0, False)],            # restore 2; stale 1 loses
+    ]
+    plain = BatchStore(spark, str(tmp_path / "plain"), ["k"], ["seq"])
+    compacted = BatchStore(spark, str(tmp_path / "compacted"), ["k"], ["seq"])
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        plain.write_batch(i, df)
+        compacted.write_batch(i, df)
+        if i == 1:
+            assert compacted.compact() == 1
+    def current(store, upto=None):
+        return sorted(tuple(r) for r in store.current(["k", "v", "seq"], upto=upto).collect())
+    assert current(compacted) == current(plain) == [(1, "c", 3), (2, "e", 6), (3, "d", 4)]
+    assert current(compacted, upto=2) == current(plain, upto=2)
+    assert current(compacted, upto=0) == current(plain, upto=0)
+    reopened = BatchStore(spark, str(tmp_path / "compacted"), ["k"], ["seq"])
+    assert current(reopened) == current(plain)
+
+
+def test_incremental_model_with_compaction_matches_full_build(spark, sf_small, tmp_path):
+    from cadence import jobs
+    from cadence.plans.incremental import ActivityModel
+    from cadence.tables import read_raw
+    model = ActivityModel(spark, str(tmp_path / "model"), compact_every=2)
+    feeds = [read_raw(spark, sf_small, n) for n in ("activity_log", "lead_changes",
+                                                    "program_feed")]
+    for k in range(3):
+        parts = [f.filter(F.col("_seq") % 3 == k) for f in feeds]
+        model.apply_batch(k, *parts)
+    got = model.fact_table()
+    want = jobs.program_activity_fact(spark, sf_small)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert model.fact.base_ids() == [1]

@@ -358,3 +358,16 @@ def stream_dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     run_to_end(start_dashboard_metrics(_feed(spark, source_dir, "window_count_records"), table,
                             checkpoint))
     return latest_dashboard_metrics(spark, table)
+
+
+# --- engagement reports -----------------------------------------------------------
+
+def lead_engagement_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lead and 4-hour window: clean activities and high-intent activities."""
+    return activities.lead_engagement_windows(
+        activities.high_intent_activities(clean_activities(spark, source_dir)))
+
+
+def program_channel_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and program channel: activities and share of the month."""
+    return fact.channel_monthly_mix(activity_programs(spark, source_dir))

@@ -79,3 +79,14 @@ def page_rows(df: DataFrame, order: Sequence[str], offset: int, size: int) -> Da
     head = df.orderBy(*order).limit(offset + size)
     pos = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return head.select(pos.alias("position"), *df.columns).filter(F.col("position") > offset)
+
+
+def lead_engagement_windows(flagged: DataFrame, size: str = "4 hours") -> DataFrame:
+    """Per lead and tumbling window: clean activities and how many are high
+    intent.  Partial aggregation combines a hot lead's rows before the shuffle."""
+    w = F.window("activity_ts", size)
+    grouped = flagged.groupBy("lead_id", w.alias("__w")).agg(
+        F.count(F.lit(1)).alias("nb_activities"),
+        F.count_if("is_high_intent").alias("nb_high_intent"))
+    return grouped.select("lead_id", F.col("__w.start").alias("window_start"),
+                          F.col("__w.end").alias("window_end"), "nb_activities", "nb_high_intent")

@@ -59,3 +59,16 @@ def approx_program_window_counts(dimension: DataFrame, size: str = FACT_WINDOW)
     return tumbling_approx_count(dimension, "activity_ts", size, ["program_id", _name()],
                                  "activity_id").select(
         "window_start", "window_end", "program_id", "program_name", "nb_activities_est")
+
+
+def channel_monthly_mix(activity_programs: DataFrame) -> DataFrame:
+    """Per UTC month and program channel: activities and their share of the
+    month's activities.  The share divides by a per-month total computed over
+    the already aggregated rows."""
+    from pyspark.sql import Window
+    counts = activity_programs.groupBy(
+        F.date_format("activity_ts", "yyyy-MM").alias("month"), "program_channel").agg(
+        F.count(F.lit(1)).alias("nb_activities"))
+    total = F.sum("nb_activities").over(Window.partitionBy("month"))
+    return counts.select("month", "program_channel", "nb_activities",
+                         (F.col("nb_activities") / total).alias("share"))

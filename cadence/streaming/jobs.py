@@ -143,17 +143,20 @@ def start_program_window_counts(stream: DataFrame, location: str, checkpoint: st
     root = location.rstrip("/")
     interval = F.expr(f"INTERVAL {delay}")
 
-    def carried_max(bid: int):
+    def progress_before(bid: int) -> list:
+        """One small row per earlier batch: its running maximum event time and
+        the latest window end it still held open."""
         try:
-            prog = spark.read.parquet(f"{root}/progress").filter(F.col("batch_id") < bid)
+            prog = spark.read.parquet(f"{root}/progress")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+                return []
             raise
-        return prog.agg(F.max("max_ts")).first()[0]
+        return prog.filter(F.col("batch_id") < bid).collect()
 
     def handle(df: DataFrame, bid: int) -> None:
-        before = carried_max(bid)
+        earlier = progress_before(bid)
+        before = max([r["max_ts"] for r in earlier if r["max_ts"] is not None], default=None)
         rows = distinct_arrivals(df)
         scanned = running_max_before(rows, "_seq", "timestamp", "__max")
         prior = F.lit(before).cast("timestamp") if before is not None else F.lit(None).cast(
@@ -167,15 +170,23 @@ def start_program_window_counts(stream: DataFrame, location: str, checkpoint: st
             F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))))
         write_table(on_time.select("window_start", "window_end", "program_id", "activity_id")
                     .distinct(), f"{root}/open/batch_id={bid}")
-        batch_max = rows.agg(F.max("timestamp")).first()[0]
-        new_max = max([t for t in (before, batch_max) if t is not None], default=None)
-        spark.createDataFrame([(bid, new_max)], "batch_id long, max_ts timestamp").write.mode(
+        stats = rows.agg(F.max("timestamp").alias("m")).first()
+        open_end = spark.read.parquet(f"{root}/open/batch_id={bid}").agg(
+            F.max("window_end")).first()[0]
+        new_max = max([t for t in (before, stats["m"]) if t is not None], default=None)
+        spark.createDataFrame([(bid, new_max, open_end)],
+                              "batch_id long, max_ts timestamp, open_end timestamp").write.mode(
             "overwrite").parquet(f"{root}/progress/batch_id={bid}")
         if new_max is None:
             return
         low = F.lit(before).cast("timestamp") - interval if before is not None else None
         high = F.lit(new_max).cast("timestamp") - interval
-        pending = spark.read.parquet(f"{root}/open").filter(F.col("batch_id") <= bid)
+        # Only folders that may still hold a window left open before this batch.
+        low_value = spark.range(1).select(low).first()[0] if low is not None else None
+        folders = [r["batch_id"] for r in earlier if r["open_end"] is not None
+                   and (low_value is None or r["open_end"] > low_value)] + [bid]
+        pending = spark.read.option("basePath", f"{root}/open").parquet(
+            *[f"{root}/open/batch_id={k}" for k in folders])
         closes = F.col("window_end") <= high
         if low is not None:
             closes = closes & (F.col("window_end") > low)

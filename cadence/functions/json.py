@@ -14,8 +14,6 @@ truncated documents and objects with repeated names) parses to null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +58,6 @@ def probed(name: str) -> Column:
     return F.struct(F.col(f"{name}__raw").alias("raw"), F.col(f"{name}__text").alias("text"))
 
 
-def probe_columns(names) -> list[str]:
-    return [f"{n}__{part}" for n in names for part in ("raw", "text")]
-
 
 def kind_of(p: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array', 'null' (JSON null) or
@@ -121,6 +116,3 @@ def json_kind(v: Column, path: str) -> Column:
     """One-off kind read (see :func:`kind_of`)."""
     return kind_of(probe(v, path))
 
-
-def drop_probes(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.drop(*names)

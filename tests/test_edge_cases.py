@@ -5,8 +5,6 @@ All names, emails and payloads below are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from cadence.plans import activities, dashboard, dimension, fact, leads, programs
 from cadence.tables import ACTIVITY_LOG, KEYED_RECORDS, LEAD_CHANGES, PROGRAM_FEED
 

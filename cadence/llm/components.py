@@ -26,12 +26,13 @@ def components(links: DataFrame) -> DataFrame:
     before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "links")
-        down = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = stored(down.where("a <> b").distinct(), "links")
-        least = stored(down.groupBy("a").agg(F.min("b").alias("least")), "links")
-        up = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = stored(up.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        down = both.join(least, "a").where("b > a and b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        down = stored(down.distinct(), "links")
+        least = down.groupBy("a").agg(F.min("b").alias("least"))
+        up = down.join(least, "a").select(F.explode(F.array(
+            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
+        edges = stored(up.select("link.a", "link.b").where("a <> b").distinct(), "links")
         after = _state(edges)
         if after == before:
             break

@@ -23,6 +23,9 @@ from cadence.llm.storage import stored
 HALVES = 8
 ROWS = 2
 NEIGHBOURS = 8
+BINS = 256                     # bits of the sketch that tells hopeless candidates
+UNLIKE_BITS = 44               # at a similarity of 0.8 about 26 bits differ, more than 44 once in 5,000 pairs
+EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 2 * HALVES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -36,6 +39,14 @@ def _half_bands(sets: list[np.ndarray]) -> np.ndarray:
     return bands
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash in each of BINS ranges; 0 for an empty range."""
+    at = np.searchsorted(found, EDGES)
+    smallest = found[np.minimum(at, len(found) - 1)]
+    bits = (tx.mix(smallest) & np.uint64(1)).astype(bool) & (at < np.append(at[1:], len(found)))
+    return np.packbits(bits).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = tx.utf8(batch.column(1))
@@ -46,11 +57,12 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             bands = np.zeros((b - a, 2 * HALVES), np.uint64)
             if counts.any():
                 bands[counts > 0] = _half_bands([s for s in sets if len(s)])
-            flat = pa.array(bands.view(np.int64).ravel())
+            sketches = np.array([_sketch(s) if len(s) else np.zeros(BINS // 64, np.int64) for s in sets])
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
+                     for x in (bands.view(np.int64), sketches)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), pa.array(counts), pa.array(digests.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, flat.__len__() + 1, 2 * HALVES, dtype=np.int32)), flat)],
-                ["id", "n_shingles", "digest", "bands"])
+                [batch.column(0).slice(a, b - a), pa.array(counts), pa.array(digests.view(np.int64)), *lists],
+                ["id", "n_shingles", "digest", "bands", "sketch"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -90,18 +102,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     integers.
 
     Texts with equal sets form one class, and only a class's smallest id goes on.
-    In each table's bucket the member that meets most others is the hub; all are
-    compared with it, and its links are followed. Members that this leaves in
-    different components are compared with the next ``NEIGHBOURS`` members, in a
-    new order each time, until a round finds no new link. Buckets of up to
-    NEIGHBOURS + 1 members are thereby compared in full, larger ones in time that
-    grows with their size, not its square.
+    In each table's bucket the member that meets most others is the hub, and all are
+    compared with it. Members that this leaves in different components are compared
+    with the next ``NEIGHBOURS`` members, in a new order each time, until a round
+    finds no new link. Buckets of up to NEIGHBOURS + 1 members are thereby compared
+    in full, larger ones in time that grows with their size, not its square. Pairs
+    whose sketches differ too much are not looked at in full.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(rows.mapInArrow(lambda it: _profiles(it, shingle_words),
-                                      "id long, n_shingles long, digest long, bands array<long>"), "profiles")
+                                      "id long, n_shingles long, digest long, bands array<long>, sketch array<long>"), "profiles")
     classes = stored(profiles.where("n_shingles > 0 and id is not null")
-                     .groupBy("digest", "n_shingles", "bands").agg(F.min("id").alias("id")), "classes")
+                     .groupBy("digest", "n_shingles", "bands", "sketch").agg(F.min("id").alias("id")), "classes")
 
     tables = classes.select("id", F.explode(F.expr(
         f"flatten(transform(slice(bands, 1, {HALVES}), (x, i) -> "
@@ -109,34 +121,43 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = (tables.groupBy("bucket").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
                .where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket")))
     met = stored(tables.join(stored(buckets.select("bucket", "members"), "buckets"), "bucket"), "bucket-members")
-    met = stored(met.join(met.groupBy("id").agg(F.sum("members").alias("rank")), "id"), "bucket-members")
-    texts = stored(rows.join(met.select("id").distinct(), "id").dropDuplicates(["id"]), "candidate-texts")
+    ranked = met.groupBy("id").agg(F.sum("members").alias("rank")).join(classes.select("id", "sketch"), "id")
+    ranked = stored(ranked, "candidates")
+    met = stored(met.join(ranked, "id"), "bucket-members")
+    texts = stored(rows.join(ranked.select("id"), "id").dropDuplicates(["id"]), "candidate-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return stored(both.mapInArrow(lambda it: _confirmed(it, shingle_words, percent), "a long, b long"), "links")
 
-    hubs = met.groupBy("bucket").agg(F.max_by("id", F.struct("rank", "id")).alias("b"))
-    links = confirmed(met.join(hubs, "bucket").where("id <> b").select(F.col("id").alias("a"), "b").distinct())
-    found, turn = links, 0
+    alike = " + ".join(f"bit_count(sketch[{i}] ^ {{0}}sketch[{i}])" for i in range(BINS // 64)) + f" <= {UNLIKE_BITS}"
+    hubs = met.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch"), F.struct("rank", "id")).alias("hub"))
+    links = confirmed(met.join(hubs, "bucket").where("id <> hub.id and " + alike.format("hub."))
+                      .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
+    groups = stored(ranked.select("id").join(components(links), "id", "left")
+                    .select("id", F.coalesce("component", "id").alias("component")), "components")
+    named = stored(met.join(groups, "id"), "bucket-members")
+    turn = 0
     while True:
-        groups = stored(components(links), "components")
-        if turn and found.isEmpty():
-            break
         turn += 1
-        named = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_buckets = named.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        parted = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        near = named.join(open_buckets.select("bucket"), "bucket").select("id", "component", F.array(*[
-            F.lead(F.struct("id", "component"), k).over(order) for k in range(1, NEIGHBOURS + 1)]).alias("next"))
-        near = near.select("id", "component", F.explode("next").alias("next"))
-        pairs = near.where("component <> next.component").select(
-            F.greatest("id", "next.id").alias("a"), F.least("id", "next.id").alias("b")).distinct()
-        found = confirmed(pairs)
-        links = links.unionByName(found)
-
+        following = F.array(*[F.lead(F.struct("id", "component", "sketch"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
+        near = named.join(parted.select("bucket"), "bucket").withColumn("following", following)
+        pairs = near.select("id", "component", F.explode(F.expr(
+            f"filter(following, x -> x.component <> component and {alike.format('x.')})")).alias("other"))
+        found = confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct())
+        if found.isEmpty():
+            break
+        merged = stored(components(
+            found.join(groups.toDF("a", "component_a"), "a").join(groups.toDF("b", "component_b"), "b")
+            .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))), "components").toDF("component", "merged")
+        # smaller buckets have been compared in full
+        named = stored(named.where(f"members > {NEIGHBOURS + 1}").join(merged, "component", "left")
+                       .withColumn("component", F.coalesce("merged", "component")).drop("merged"), "bucket-members")
+        groups = stored(groups.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component")),
+                        "components")
     named = stored(classes.join(groups, "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component_id")), "class-components")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

@@ -1,7 +1,7 @@
 """Find benchmark items inside documents by SimHash windows.
 
-Windows as long as an item are laid over a document wherever it repeats three
-words of one, and fingerprinted by SimHash over five-word shingles. Fingerprints
+Windows as long as an item are laid over a document wherever it repeats five
+words of one, and fingerprinted by SimHash over its five-word shingles. Fingerprints
 are filed under RADIUS + 1 blocks of their bits: two that differ in at most RADIUS
 bits agree in a block, so the join on blocks finds every one. Candidates are
 confirmed by the similarity of their shingles, each weighing as often as it occurs.
@@ -16,7 +16,7 @@ from cadence.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE = 5
-ANCHOR = 3
+ANCHOR = SHINGLE                # similar passages share a shingle, so nothing is missed
 RADIUS = 20                     # at a similarity of 0.8 about 10 of 64 bits differ
 CUTS = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
 
@@ -62,7 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
     and the best ``similarity``, at least ``least``.
 
     Letters count as lower case, and words are what white space separates. Null
-    texts and texts of fewer than three words hold nothing and are held by nothing.
+    texts and texts of fewer than five words hold nothing and are held by nothing.
     Repeated rows of a document or an item give one row. Rows without an id are
     reported with a null id. Either table may be empty; other columns are ignored.
     """

@@ -22,10 +22,9 @@ from cadence.llm.storage import stored
 
 HALVES = 8
 ROWS = 2
-NEIGHBOURS = 8
-BINS = 256                     # bits of the sketch that tells hopeless candidates
-UNLIKE_BITS = 44               # at a similarity of 0.8 about 26 bits differ, more than 44 once in 5,000 pairs
-EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
+NEIGHBOURS = 24
+BINS = 512                     # bits of the sketch that tells hopeless candidates
+EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(55)
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 2 * HALVES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -40,11 +39,13 @@ def _half_bands(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketch(found: np.ndarray) -> np.ndarray:
-    """One bit of the smallest hash in each of BINS ranges; 0 for an empty range."""
+    """One bit of the smallest hash in each of BINS ranges, 0 for an empty range, and
+    how many ranges are filled."""
     at = np.searchsorted(found, EDGES)
     smallest = found[np.minimum(at, len(found) - 1)]
-    bits = (tx.mix(smallest) & np.uint64(1)).astype(bool) & (at < np.append(at[1:], len(found)))
-    return np.packbits(bits).view(np.int64)
+    filled = at < np.append(at[1:], len(found))
+    bits = (tx.mix(smallest) & np.uint64(1)).astype(bool) & filled
+    return np.append(np.packbits(bits).view(np.int64), filled.sum())
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             bands = np.zeros((b - a, 2 * HALVES), np.uint64)
             if counts.any():
                 bands[counts > 0] = _half_bands([s for s in sets if len(s)])
-            sketches = np.array([_sketch(s) if len(s) else np.zeros(BINS // 64, np.int64) for s in sets])
+            sketches = np.array([_sketch(s) if len(s) else np.zeros(BINS // 64 + 1, np.int64) for s in sets])
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
                      for x in (bands.view(np.int64), sketches)]
             yield pa.RecordBatch.from_arrays(
@@ -131,7 +132,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return stored(both.mapInArrow(lambda it: _confirmed(it, shingle_words, percent), "a long, b long"), "links")
 
-    alike = " + ".join(f"bit_count(sketch[{i}] ^ {{0}}sketch[{i}])" for i in range(BINS // 64)) + f" <= {UNLIKE_BITS}"
+    # at a similarity of 0.8 a tenth of the filled bits differ; the root leaves four standard deviations
+    filled = f"greatest(sketch[{BINS // 64}], {{0}}sketch[{BINS // 64}])"
+    alike = (" + ".join(f"bit_count(sketch[{i}] ^ {{0}}sketch[{i}])" for i in range(BINS // 64))
+             + f" <= {(100 - percent) / 200} * 1.05 * {filled} + 1.05 * sqrt({filled}) + 1")
     hubs = met.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch"), F.struct("rank", "id")).alias("hub"))
     links = confirmed(met.join(hubs, "bucket").where("id <> hub.id and " + alike.format("hub."))
                       .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())

@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.  Beyond it the
-# join shuffles both sides and adaptive execution picks the strategy at runtime.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 LEAD_COLUMNS = {"email": "lead_email", "first_name": "lead_first_name",
                 "last_name": "lead_last_name", "lead_score": "lead_score",
                 "status": "lead_status"}
@@ -18,18 +14,6 @@ PROGRAM_COLUMNS = {"name": "program_name", "channel": "program_channel",
                    "status": "program_status"}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The row count is checked with a bounded probe (``limit(max_rows + 1)``), so
-    a table that outgrows the bound falls back to a shuffled join instead of
-    exhausting task memory.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_leads(activities: DataFrame, leads: DataFrame) -> DataFrame:
     """Left join on ``lead_id = m_id``: adds the five lead columns; activities
     without a lead stay with nulls.  Leads grow with the data, so the strategy

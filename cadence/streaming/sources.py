@@ -10,14 +10,12 @@ from cadence.tables import RAW_SCHEMAS
 def read_feed_stream(spark: SparkSession, folder: str, name: str,
                      max_files_per_trigger: int | None = None,
                      file_glob: str | None = "{name}*.parquet") -> DataFrame:
-    """Stream the Parquet files of feed ``name`` in ``folder`` from the earliest
-    file on, with the feed's declared schema (no inference).  By default only
-    files named ``<name>*.parquet`` are read; pass ``file_glob=None`` for a
-    landing folder that holds one feed.  Files are taken in arrival order;
+    """Stream feed ``name`` in ``folder`` from the earliest file on, with the feed's
+    declared schema (no inference).  By default everything named ``<name>*.parquet``
+    is read, single files as well as folders of part files; pass ``file_glob=None``
+    for a landing folder that holds one feed.  Files are taken in arrival order;
     ``max_files_per_trigger`` bounds each micro-batch."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob.format(name=name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob.format(name=name)}" if file_glob else folder)

@@ -114,3 +114,13 @@ def test_dashboard_stream(spark, sf_small, work):
     expected = jobs.record_dashboard_metrics(spark, sf_small).crossJoin(
         jobs.ingest_stats(spark, sf_small).drop("last_error"))
     assert same_rows(got, expected)
+
+
+def test_feed_as_file_and_as_folder(spark, sf_small, tmp_path):
+    """A feed stored as a folder of part files streams like a single file."""
+    from cadence import jobs
+    raw = spark.read.parquet(f"{sf_small}/activity_log.parquet")
+    raw.repartition(3).write.parquet(str(tmp_path / "activity_log.parquet"))
+    want = jobs.clean_activities(spark, sf_small).count()
+    assert jobs.stream_clean_activities(spark, str(tmp_path)).count() == want
+    assert jobs.stream_clean_activities(spark, sf_small).count() == want

@@ -121,11 +121,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         f"transform(slice(bands, {HALVES + 1}, {HALVES}), (y, j) -> xxhash64(i, j, x, y))))")).alias("bucket"))
     buckets = (tables.groupBy("bucket").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
                .where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket")))
-    met = stored(tables.join(stored(buckets.select("bucket", "members"), "buckets"), "bucket"), "bucket-members")
+    # merge joins where both sides grow with the corpus: one plan at every size
+    met = stored(tables.join(stored(buckets.select("bucket", "members"), "buckets").hint("merge"), "bucket"), "bucket-members")
     ranked = met.groupBy("id").agg(F.sum("members").alias("rank")).join(classes.select("id", "sketch"), "id")
     ranked = stored(ranked, "candidates")
     met = stored(met.join(ranked, "id"), "bucket-members")
-    texts = stored(rows.join(ranked.select("id"), "id").dropDuplicates(["id"]), "candidate-texts")
+    texts = stored(rows.join(ranked.select("id").hint("merge"), "id").dropDuplicates(["id"]), "candidate-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -145,10 +146,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     turn = 0
     while True:
         turn += 1
-        parted = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        whole = Window.partitionBy("bucket")
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
         following = F.array(*[F.lead(F.struct("id", "component", "sketch"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-        near = named.join(parted.select("bucket"), "bucket").withColumn("following", following)
+        parted = named.withColumn("parted", F.min("component").over(whole) != F.max("component").over(whole)).where("parted")
+        near = parted.withColumn("following", following)
         pairs = near.select("id", "component", F.explode(F.expr(
             f"filter(following, x -> x.component <> component and {alike.format('x.')})")).alias("other"))
         found = confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct())

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from cadence.llm.storage import stored
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every id is linked with one smaller id that has no smaller one itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("smaller")),
+                                          F.struct(F.col("b").alias("id"), F.lit(0).alias("smaller")))).alias("end"))
+    open_ids = ends.groupBy("end.id").agg(F.sum("end.smaller").alias("smaller"), F.count("*").alias("links")).where(
+        "smaller > 1 or smaller = 1 and links > 1")
+    return open_ids.agg(F.count("*")).first()[0] == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,8 +28,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = _state(edges)
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         down = both.join(least, "a").where("b > a and b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -33,9 +37,5 @@ def components(links: DataFrame) -> DataFrame:
         up = down.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link"))
         edges = stored(up.select("link.a", "link.b").where("a <> b").distinct(), "links")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

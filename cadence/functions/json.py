@@ -94,8 +94,10 @@ def int_of(p: Column, accept_text: bool = True, type_name: str = "bigint") -> Co
     ``accept_text``) a string holding integer text; null for anything else."""
     raw = p["raw"]
     first = F.substring(raw, 1, 1)
-    number = F.when(raw.rlike(_INTEGRAL_NUMBER),
-                    F.regexp_extract(raw, _INTEGRAL_NUMBER, 1).try_cast(type_name))
+    value = raw.try_cast("double")          # numbers with an exponent, such as 1.75e12
+    number = (F.when(raw.rlike(_INTEGRAL_NUMBER),
+                     F.regexp_extract(raw, _INTEGRAL_NUMBER, 1).try_cast(type_name))
+              .when(value % 1 == 0, value.try_cast(type_name)))
     result = F.when(first.rlike("[-0-9]"), number)
     if accept_text:
         result = result.when(first == '"', parse_int_text(p["text"], type_name))

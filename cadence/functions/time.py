@@ -11,9 +11,9 @@ CREATED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _CREATED_AT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 
 # ISO-8601 date, optional time (minutes, seconds, fraction) and optional zone.
-_ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-        r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?)?"
-        r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+_ISO = (r"^\s*([0-9]{4})-([0-9]{2})-([0-9]{2})"
+        r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(\.[0-9]+)?)?)?"
+        r"(Z|[+-][0-9]{2}:[0-9]{2})?\s*$")
 
 # Smallest and largest instants a Spark timestamp holds (years 1 to 9999), in µs.
 _MIN_MICROS = -62135596800 * 1_000_000
@@ -46,10 +46,8 @@ def iso_to_timestamp(text: Column) -> Column:
     ``HH:mm``, ``HH:mm:ss`` or ``HH:mm:ss.fff``, then optionally ``Z`` or an
     offset ``±HH:MM``.  No zone means UTC.  Surrounding white space is ignored.
     """
-    s = F.trim(text)
-
     def part(i: int) -> Column:
-        return F.regexp_extract(s, _ISO, i)
+        return F.regexp_extract(text, _ISO, i)
 
     hour = F.when(part(4) != "", part(4)).otherwise(F.lit("0"))
     minute = F.when(part(5) != "", part(5)).otherwise(F.lit("0"))
@@ -59,7 +57,7 @@ def iso_to_timestamp(text: Column) -> Column:
     made = F.try_make_timestamp(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
         hour.cast("int"), minute.cast("int"), second.try_cast("decimal(16,6)"), zone)
-    return F.when(s.rlike(_ISO), made)
+    return F.when(text.rlike(_ISO), made)
 
 
 def utc_month(c: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.plans import (activities, activity_records, audit, dashboard, dimension, fact,
                            leads, programs)
-from cadence.session import configure
-from cadence.tables import read_raw
+from cadence.session import configure, run_dir
+from cadence.sources.store import define_model, write_table
+from cadence.tables import TABLE_SPECS, read_raw
 
 # Paging parameters of the cursor-style snapshot fetch.
 PAGE_OFFSET, PAGE_SIZE = 1000, 100
@@ -28,33 +29,54 @@ def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 # --- clean tables -----------------------------------------------------------------
 
-def clean_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+def _activities(spark: SparkSession, source_dir: str) -> DataFrame:
     return activities.clean_activities(_raw(spark, source_dir, "activity_log"))
 
 
-def clean_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+def _leads(spark: SparkSession, source_dir: str) -> DataFrame:
     return leads.clean_leads(_raw(spark, source_dir, "lead_changes"))
 
 
+def _programs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return programs.clean_programs(_raw(spark, source_dir, "program_feed"))
+
+
+def _written(df: DataFrame, name: str, clustered: bool = True) -> DataFrame:
+    """Write ``df`` as the keyed table ``name`` to a new folder and read it back."""
+    path = run_dir(df.sparkSession, name)
+    write_table(df, path, TABLE_SPECS[name].key, clustered=clustered)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def clean_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _written(_activities(spark, source_dir), "clean_activities")
+
+
+def clean_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _written(_leads(spark, source_dir), "clean_leads")
+
+
 def clean_leads_apply_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
     return leads.clean_leads(_raw(spark, source_dir, "lead_changes"), deletes="apply")
 
 
 def clean_programs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return programs.clean_programs(_raw(spark, source_dir, "program_feed"))
+    return _written(_programs(spark, source_dir), "clean_programs")
 
 
 def enrich_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimension.enrich_activities(clean_activities(spark, source_dir),
-                                       clean_leads(spark, source_dir),
-                                       clean_programs(spark, source_dir))
+    """The dimension, joined to stored leads: both sides of that join then start at a
+    shuffle of their own, which lets Spark split the partition of a hot lead."""
+    joined = dimension.enrich_activities(_activities(spark, source_dir), clean_leads(spark, source_dir),
+                                         _programs(spark, source_dir))
+    return _written(joined, "enrich_activities", clustered=False)
 
 
 def activity_programs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dimension's rows without lead columns (see
     :func:`cadence.plans.dimension.activity_programs`)."""
-    return dimension.activity_programs(clean_activities(spark, source_dir),
-                                       clean_programs(spark, source_dir))
+    return dimension.activity_programs(_activities(spark, source_dir),
+                                       _programs(spark, source_dir))
 
 
 def program_activity_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,8 +99,8 @@ def channel_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def window_counts_with_unknown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact.window_counts_with_unknown(clean_activities(spark, source_dir),
-                                           clean_programs(spark, source_dir))
+    return fact.window_counts_with_unknown(_activities(spark, source_dir),
+                                           _programs(spark, source_dir))
 
 
 def approx_program_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,26 +162,26 @@ def ingest_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- entity fields and activity reports -------------------------------------------
 
 def lead_display_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leads.lead_display_names(clean_leads(spark, source_dir))
+    return leads.lead_display_names(_leads(spark, source_dir))
 
 
 def high_intent_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activities.high_intent_activities(clean_activities(spark, source_dir)).drop(
+    return activities.high_intent_activities(_activities(spark, source_dir)).drop(
         "activity_ts")
 
 
 def lead_high_intent_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return activities.lead_high_intent_counts(
-        activities.high_intent_activities(clean_activities(spark, source_dir)))
+        activities.high_intent_activities(_activities(spark, source_dir)))
 
 
 def lookup_lead_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimension.lookup_lead_profile(clean_activities(spark, source_dir),
+    return dimension.lookup_lead_profile(_activities(spark, source_dir),
                                          clean_leads(spark, source_dir))
 
 
 def page_clean_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activities.page_rows(clean_activities(spark, source_dir), ["activity_id"],
+    return activities.page_rows(_activities(spark, source_dir), ["activity_id"],
                                 PAGE_OFFSET, PAGE_SIZE)
 
 
@@ -174,14 +196,14 @@ def late_activity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- quality checks ---------------------------------------------------------------
 
 def activity_program_refs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimension.activity_program_refs(clean_activities(spark, source_dir),
-                                           clean_programs(spark, source_dir))
+    return dimension.activity_program_refs(_activities(spark, source_dir),
+                                           _programs(spark, source_dir))
 
 
 def activities_without_lead(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimension.activities_without_lead(
-        enrich_activities(spark, source_dir), clean_leads(spark, source_dir),
-        leads.lead_versions(_raw(spark, source_dir, "lead_changes")))
+    newest = leads.newest_versions(leads.lead_versions(_raw(spark, source_dir, "lead_changes")))
+    known = define_model(newest.select("m_id", "valid"), "lead_validity", "table", run_dir(spark, "lead-validity"))
+    return dimension.activities_without_lead(activity_programs(spark, source_dir), known)
 
 
 def duplicate_activity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,9 +212,8 @@ def duplicate_activity_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from cadence.operators.quality import check_not_null
-    from cadence.tables import TABLE_SPECS
-    parts = [("clean_activities", clean_activities), ("clean_leads", clean_leads),
-             ("clean_programs", clean_programs)]
+    parts = [("clean_activities", _activities), ("clean_leads", _leads),
+             ("clean_programs", _programs)]
     out = None
     for name, job in parts:
         report = check_not_null(job(spark, source_dir), TABLE_SPECS[name].not_null, name)
@@ -219,12 +240,14 @@ def rejected_program_payloads(spark: SparkSession, source_dir: str) -> DataFrame
 # --- keyed activity records -------------------------------------------------------
 
 def ingest_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity_records.ingest_activity_records(
-        _raw(spark, source_dir, "activity_messages"))
+    """Store typed changes and a quarantine of undecodable records; return the changes."""
+    return activity_records.ingest_to_tables(_raw(spark, source_dir, "activity_messages"),
+                                             run_dir(spark, "activity-ingest"))
 
 
 def compact_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity_records.compact_activity_records(ingest_activity_records(spark, source_dir))
+    return activity_records.compact_activity_records(
+        activity_records.ingest_activity_records(_raw(spark, source_dir, "activity_messages")))
 
 
 def fill_activity_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,7 +256,9 @@ def fill_activity_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity_records.publish_activity_records(_raw(spark, source_dir, "activity_log"))
+    """Append records to a folder, with the number of rejected rows beside them."""
+    return activity_records.publish_to_folder(_raw(spark, source_dir, "activity_log"),
+                                              run_dir(spark, "activity-topic"))
 
 
 def union_activity_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,7 +273,6 @@ def build_activity_tables(spark: SparkSession, source_dir: str, out_dir: str | N
     """Build the five keyed tables from the raw feeds into ``out_dir`` (a new
     folder under the shared checkpoint folder by default)."""
     from cadence.plans.stored import build_activity_tables as build
-    from cadence.session import run_dir
     target = out_dir or run_dir(spark, "activity-tables")
     return build(spark, _raw(spark, source_dir, "activity_log"),
                  _raw(spark, source_dir, "lead_changes"),
@@ -263,7 +287,6 @@ def run_to_end(query) -> None:
 
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    from cadence.session import run_dir
     root = run_dir(spark, job)
     return f"{root}/table", f"{root}/checkpoint"
 
@@ -365,7 +388,7 @@ def stream_dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def lead_engagement_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per lead and 4-hour window: clean activities and high-intent activities."""
     return activities.lead_engagement_windows(
-        activities.high_intent_activities(clean_activities(spark, source_dir)))
+        activities.high_intent_activities(_activities(spark, source_dir)))
 
 
 def program_channel_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,12 +33,12 @@ def require_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def non_blank(c: Column) -> Column:
-    """True when ``c`` is neither null nor empty after trimming spaces."""
-    return F.coalesce(F.trim(c), F.lit("")) != ""
+    """True when ``c`` holds anything but white space."""
+    return F.coalesce(c.rlike(r"\S"), F.lit(False))
 
 
 def require_non_blank(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows whose value is null, empty or all spaces in any of ``cols``."""
+    """Drop rows whose value is null, empty or all white space in any of ``cols``."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & non_blank(F.col(c))

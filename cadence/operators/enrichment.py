@@ -42,15 +42,19 @@ def join_programs(activities: DataFrame, programs: DataFrame, program_id: str =
 
 
 def lookup_join(df: DataFrame, external: DataFrame, left_on: str, right_on: str,
-                fields: Sequence[str], out: str) -> DataFrame:
+                fields: Sequence[str], out: str, unique: bool = False) -> DataFrame:
     """Enrich each row with the list of matching ``external`` rows (as structs of
     ``fields``); an empty list when none match.  No row of ``df`` is dropped.
 
     The list gathers every match of a key in one row, so use it where the
-    external side has few rows per key (a keyed table such as clean leads has
-    at most one); for many matches per key a plain join keeps rows apart."""
-    grouped = (external.groupBy(F.col(right_on).alias("__k"))
-               .agg(F.collect_list(F.struct(*fields)).alias(out)))
+    external side has few rows per key; for many matches per key a plain join
+    keeps rows apart.  ``unique`` says that ``external`` has one row per key, as a
+    keyed table has; it is then joined as it is, without a grouping first."""
+    key = F.col(right_on).alias("__k")
+    if unique:
+        grouped = external.select(key, F.array(F.struct(*fields)).alias(out))
+    else:
+        grouped = external.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(out))
     joined = df.join(grouped, df[left_on] == grouped["__k"], "left").drop("__k")
     empty = F.array().cast(grouped.schema[out].dataType)
     return joined.withColumn(out, F.coalesce(F.col(out), empty))

@@ -56,20 +56,17 @@ def activity_program_refs(activities: DataFrame, programs: DataFrame) -> DataFra
     return joined.select("activity_id", "program_text", "program_id", status.alias("status"))
 
 
-def activities_without_lead(dimension: DataFrame, leads: DataFrame, versions: DataFrame
-                            ) -> DataFrame:
-    """Dimension rows with no clean lead; ``in_changes`` tells whether the lead
-    appears in any change envelope (it exists but its newest version is invalid)."""
-    orphans = dimension.join(leads.select(F.col("m_id").alias("lead_id")), "lead_id", "left_anti")
-    seen = versions.filter(F.col("m_id").isNotNull()).select(
-        F.col("m_id").alias("lead_id")).distinct().withColumn("in_changes", F.lit(True))
-    return orphans.join(seen, "lead_id", "left").select(
-        "activity_id", "lead_id", "program_id",
-        F.coalesce("in_changes", F.lit(False)).alias("in_changes"))
+def activities_without_lead(activities: DataFrame, leads: DataFrame) -> DataFrame:
+    """Dimension rows with no clean lead.  ``leads`` holds each known ``m_id`` and
+    whether its newest version is ``valid``; ``in_changes`` tells a lead whose newest
+    version is invalid from one that no change names."""
+    known = leads.select(F.col("m_id").alias("lead_id"), "valid")
+    return activities.join(known, "lead_id", "left").filter(~F.coalesce("valid", F.lit(False))).select(
+        "activity_id", "lead_id", "program_id", F.col("valid").isNotNull().alias("in_changes"))
 
 
 def lookup_lead_profile(activities: DataFrame, leads: DataFrame) -> DataFrame:
     """Each activity with the list of its matching lead rows (empty if none)."""
     out = lookup_join(activities.select("activity_id", "lead_id"), leads, "lead_id", "m_id",
-                      ["email", "first_name", "last_name", "lead_score", "status"], "leads")
+                      ["email", "first_name", "last_name", "lead_score", "status"], "leads", unique=True)
     return out.select("activity_id", "lead_id", "leads")

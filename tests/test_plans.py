@@ -13,7 +13,8 @@ BATCH_JOBS = [
     "program_activity_fact", "fact_summary", "monthly_top_series", "dashboard_histogram",
     "fact_record_snapshot", "ingest_activity_records", "compact_activity_records",
     "activity_change_feed", "late_activity_audit", "approx_program_window_counts",
-    "lookup_lead_profile", "union_activity_feeds",
+    "lookup_lead_profile", "union_activity_feeds", "lead_display_names", "program_totals",
+    "fill_activity_defaults",
 ]
 
 

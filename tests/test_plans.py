@@ -5,8 +5,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import jobs
+from cadence.operators.enrichment import join_leads
+from cadence.plans import dimension
 
 BATCH_JOBS = [
     "clean_activities", "clean_leads", "clean_programs", "enrich_activities",
@@ -42,3 +45,29 @@ def test_flagship_plan_shape(spark, sf_small):
     scan = text[text.index("activity_log.parquet"):]
     schema = scan[scan.index("ReadSchema:"):].splitlines()[0]
     assert "lead_id" not in schema and "_rowtime" not in schema
+
+
+@pytest.mark.parametrize("join", ["enrich", "lookup", "without_lead"])
+def test_hot_lead_is_split(spark, sf_mid, join):
+    """A lead that holds many activities spreads over several tasks once leads are too
+    large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    leads = jobs.clean_leads(spark, sf_mid)
+    acts = jobs.activity_programs(spark, sf_mid)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = {"enrich": lambda: join_leads(acts, leads),
+                  "lookup": lambda: dimension.lookup_lead_profile(acts, leads),
+                  "without_lead": lambda: dimension.activities_without_lead(acts, leads.select("m_id", F.lit(True).alias("valid"))),
+                  }[join]()
+        joined.collect()
+        final = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert any("skew=true" in line and "lead_id" in line for line in final.splitlines()), final[:3000]

@@ -89,6 +89,13 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
         yield pa.RecordBatch.from_arrays([columns["a"], columns["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _parted(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components; merging never parts a bucket again."""
+    bucket = Window.partitionBy("bucket")
+    several = F.min("component").over(bucket) != F.max("component").over(bucket)
+    return members.withColumn("several", several).where("several").drop("several")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets overlap by ``percent`` of their union.
@@ -128,7 +135,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = stored(met.join(ranked, "id"), "bucket-members")
     texts = stored(rows.join(ranked.select("id").hint("merge"), "id").dropDuplicates(["id"]), "candidate-texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return stored(both.mapInArrow(lambda it: _confirmed(it, shingle_words, percent), "a long, b long"), "links")
@@ -139,29 +146,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              + f" <= {(100 - percent) / 200} * 1.05 * {filled} + 1.05 * sqrt({filled}) + 1")
     hubs = met.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch"), F.struct("rank", "id")).alias("hub"))
     links = confirmed(met.join(hubs, "bucket").where("id <> hub.id and " + alike.format("hub."))
-                      .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
+                      .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), texts)
     groups = stored(ranked.select("id").join(components(links), "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")), "components")
-    named = stored(met.join(groups, "id"), "bucket-members")
+    named = stored(_parted(met.join(groups, "id")), "bucket-members")
     turn = 0
     while True:
         turn += 1
-        whole = Window.partitionBy("bucket")
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
         following = F.array(*[F.lead(F.struct("id", "component", "sketch"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-        parted = named.withColumn("parted", F.min("component").over(whole) != F.max("component").over(whole)).where("parted")
-        near = parted.withColumn("following", following)
+        near = named.withColumn("following", following)
         pairs = near.select("id", "component", F.explode(F.expr(
             f"filter(following, x -> x.component <> component and {alike.format('x.')})")).alias("other"))
-        found = confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct())
+        found = confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct(), texts)
         if found.isEmpty():
             break
         merged = stored(components(
             found.join(groups.toDF("a", "component_a"), "a").join(groups.toDF("b", "component_b"), "b")
             .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))), "components").toDF("component", "merged")
         # smaller buckets have been compared in full
-        named = stored(named.where(f"members > {NEIGHBOURS + 1}").join(merged, "component", "left")
-                       .withColumn("component", F.coalesce("merged", "component")).drop("merged"), "bucket-members")
+        named = stored(_parted(named.where(f"members > {NEIGHBOURS + 1}").join(merged, "component", "left")
+                               .withColumn("component", F.coalesce("merged", "component")).drop("merged")), "bucket-members")
+        texts = stored(texts.join(named.select("id").distinct(), "id", "left_semi"), "candidate-texts")
         groups = stored(groups.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component")),
                         "components")
     named = stored(classes.join(groups, "id", "left").select(

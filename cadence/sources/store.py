@@ -95,14 +95,18 @@ class BatchStore:
     def compact(self, upto: int | None = None) -> int | None:
         """Fold all committed batches up to ``upto`` (default: all) into a new
         base folder; later reads start from the newest base instead of every
-        batch.  The base is written to a folder of its own, so readers of the
-        previous state are never disturbed.  Returns the base's batch id."""
+        batch.  The base is written to a folder of its own and logged last, so
+        readers of the previous state are never disturbed; a logged base is
+        complete, and compacting there again leaves it as it is.  Deletions stay
+        in the base, so an older version that arrives late does not bring its key
+        back.  Returns the base's batch id."""
         ids = [i for i in self.committed_ids() if upto is None or i <= upto]
         if not ids:
             return None
         top = ids[-1]
-        state = self.current(upto=top)
-        write_table(state.withColumn(self.deleted, F.lit(False)),
+        if top in self.base_ids():
+            return top
+        write_table(self.current(upto=top, keep_deleted=True),
                     f"{self._base_root}/data/batch_id={top}", self.key)
         marker = self.spark.createDataFrame([(top, str(uuid.uuid4()))],
                                             "batch_id long, token string")

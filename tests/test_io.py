@@ -75,6 +75,20 @@ def test_batch_store_compaction_keeps_the_same_current_rows(spark, tmp_path):
     assert current(reopened) == current(plain)
 
 
+def test_compaction_keeps_deletions_and_can_be_replayed(spark, tmp_path):
+    from cadence.sources.store import BatchStore
+    schema = "k long, v string, seq long, _deleted boolean"
+    store = BatchStore(spark, str(tmp_path / "store"), ["k"], ["seq"])
+    store.write_batch(0, spark.createDataFrame([(1, "a", 1, False), (2, "b", 2, False)], schema))
+    store.write_batch(1, spark.createDataFrame([(2, None, 5, True)], schema))
+    assert store.compact() == 1
+    base = sorted((tmp_path / "store/bases/data/batch_id=1").glob("*.parquet"))
+    assert BatchStore(spark, str(tmp_path / "store"), ["k"], ["seq"]).compact() == 1
+    assert sorted((tmp_path / "store/bases/data/batch_id=1").glob("*.parquet")) == base
+    store.write_batch(2, spark.createDataFrame([(2, "late", 4, False)], schema))   # older than the deletion
+    assert [tuple(r) for r in store.current(["k", "v"]).collect()] == [(1, "a")]
+
+
 def test_incremental_model_with_compaction_matches_full_build(spark, sf_small, tmp_path):
     from cadence import jobs
     from cadence.plans.incremental import ActivityModel

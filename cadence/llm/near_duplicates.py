@@ -89,6 +89,41 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
         yield pa.RecordBatch.from_arrays([columns["a"], columns["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _listed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A row per text and shingle, with how many shingles the text has."""
+    for batch in batches:
+        ids = np.asarray(batch.column(0))
+        data, offsets = tx.utf8(batch.column(1))
+        for a, b in tx.slices(offsets):
+            sets = tx.shingles(*tx.words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]), size)
+            counts = np.array([len(s) for s in sets], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[a:b], counts)), pa.array(np.repeat(counts, counts)),
+                                              pa.array(np.concatenate(sets).view(np.int64))], ["id", "n", "shingle"])
+
+
+def _rare_pairs(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of different components that can be similar enough, by their rarest shingles.
+
+    With every text's shingles in one order, the rarest first, similar texts share one
+    before either has too few left. A shingle's largest component is not paired with itself.
+    """
+    listed = texts.select("id", "text").mapInArrow(lambda it: _listed(it, size), "id long, n long, shingle long")
+    counts = listed.groupBy("shingle").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    rare = (listed.join(counts.hint("merge"), "shingle").withColumn("left", F.col("n") - place + 1)
+            .where(f"texts > 1 and 100 * left >= {percent} * n"))
+    rare = stored(rare.select("shingle", "id", "n", "left").join(groups, "id"), "rare-shingles")
+    largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy("shingle")
+               .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.count("*").alias("components"))
+               .where("components > 1").drop("components"))
+    rare = stored(rare.join(largest.hint("merge"), "shingle"), "rare-shingles")
+    one, other = rare.where("component <> largest").alias("one"), rare.alias("other")
+    return one.join(other.hint("merge"), F.expr(
+        "one.shingle = other.shingle and one.component <> other.component and (other.component = other.largest or one.id < other.id) "
+        f"and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n + other.n)")).select(
+        F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
+
+
 def _parted(members: DataFrame) -> DataFrame:
     """Members of buckets that hold several components; merging never parts a bucket again."""
     bucket = Window.partitionBy("bucket")
@@ -112,10 +147,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts with equal sets form one class, and only a class's smallest id goes on.
     In each table's bucket the member that meets most others is the hub, and all are
     compared with it. Members that this leaves in different components are compared
-    with the next ``NEIGHBOURS`` members, in a new order each time, until a round
-    finds no new link. Buckets of up to NEIGHBOURS + 1 members are thereby compared
-    in full, larger ones in time that grows with their size, not its square. Pairs
-    whose sketches differ too much are not looked at in full.
+    with the next ``NEIGHBOURS`` members, which covers buckets of up to NEIGHBOURS + 1
+    members; pairs whose sketches differ too much are not looked at in full. Where
+    larger buckets still hold several components, an exact join on the members'
+    rarest shingles finds all links that are left.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(rows.mapInArrow(lambda it: _profiles(it, shingle_words),
@@ -126,8 +161,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tables = classes.select("id", F.explode(F.expr(
         f"flatten(transform(slice(bands, 1, {HALVES}), (x, i) -> "
         f"transform(slice(bands, {HALVES + 1}, {HALVES}), (y, j) -> xxhash64(i, j, x, y))))")).alias("bucket"))
-    buckets = (tables.groupBy("bucket").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"))
-               .where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket")))
+    buckets = (tables.groupBy("bucket").agg(F.count("*").alias("members"), *[
+        F.sum(F.xxhash64("id", F.lit(k)) % (1 << 40)).alias(f"who{k}") for k in range(2)])
+               .where("members > 1").groupBy("members", "who0", "who1").agg(F.min("bucket").alias("bucket")))
     # merge joins where both sides grow with the corpus: one plan at every size
     met = stored(tables.join(stored(buckets.select("bucket", "members"), "buckets").hint("merge"), "bucket"), "bucket-members")
     ranked = met.groupBy("id").agg(F.sum("members").alias("rank")).join(classes.select("id", "sketch"), "id")
@@ -140,6 +176,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return stored(both.mapInArrow(lambda it: _confirmed(it, shingle_words, percent), "a long, b long"), "links")
 
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        named = components(links.join(groups.toDF("a", "component_a"), "a").join(groups.toDF("b", "component_b"), "b")
+                           .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))).toDF("component", "merged")
+        return stored(groups.join(named, "component", "left").select("id", F.coalesce("merged", "component").alias("component")), "components")
+
     # at a similarity of 0.8 a tenth of the filled bits differ; the root leaves four standard deviations
     filled = f"greatest(sketch[{BINS // 64}], {{0}}sketch[{BINS // 64}])"
     alike = (" + ".join(f"bit_count(sketch[{i}] ^ {{0}}sketch[{i}])" for i in range(BINS // 64))
@@ -150,26 +191,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = stored(ranked.select("id").join(components(links), "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")), "components")
     named = stored(_parted(met.join(groups, "id")), "bucket-members")
-    turn = 0
-    while True:
-        turn += 1
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        following = F.array(*[F.lead(F.struct("id", "component", "sketch"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-        near = named.withColumn("following", following)
-        pairs = near.select("id", "component", F.explode(F.expr(
-            f"filter(following, x -> x.component <> component and {alike.format('x.')})")).alias("other"))
-        found = confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct(), texts)
-        if found.isEmpty():
-            break
-        merged = stored(components(
-            found.join(groups.toDF("a", "component_a"), "a").join(groups.toDF("b", "component_b"), "b")
-            .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))), "components").toDF("component", "merged")
-        # smaller buckets have been compared in full
-        named = stored(_parted(named.where(f"members > {NEIGHBOURS + 1}").join(merged, "component", "left")
-                               .withColumn("component", F.coalesce("merged", "component")).drop("merged")), "bucket-members")
-        texts = stored(texts.join(named.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-        groups = stored(groups.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component")),
-                        "components")
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id")
+    following = F.array(*[F.lead(F.struct("id", "component", "sketch"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    pairs = named.withColumn("following", following).select("id", "component", F.explode(F.expr(
+        f"filter(following, x -> x.component <> component and {alike.format('x.')})")).alias("other"))
+    groups = merged(groups, confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct(), texts))
+    large = _parted(named.where(f"members > {NEIGHBOURS + 1}").drop("component").join(groups, "id"))
+    texts = stored(texts.join(large.select("id").distinct(), "id", "left_semi"), "candidate-texts")
+    if not texts.isEmpty():
+        groups = merged(groups, confirmed(_rare_pairs(texts, groups, shingle_words, percent), texts))
     named = stored(classes.join(groups, "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component_id")), "class-components")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

@@ -35,16 +35,21 @@ def fit_classifier(labelled: DataFrame, text_col: str = "text", label_col: str =
     share = min(1.0, LABELLED / max(rows.count(), 1))
     chosen = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     data = np.array(chosen.select(*features(F.col(text_col)), F.col(label_col).cast("double")).collect(), float).reshape(-1, 7)
-    x, y = np.column_stack([data[:, :-1], np.ones(len(data))]), data[:, -1]
-    weights = np.zeros(x.shape[1])
+    x, y = data[:, :-1], data[:, -1]
+    weights = np.zeros(x.shape[1] + 1)
     if len(set(y)) < 2:
         weights[-1] = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
         return weights
+    # the penalty weighs features alike only if they spread alike
+    mean, deviation = x.mean(axis=0), x.std(axis=0)
+    deviation[deviation < 1e-9] = 1
+    x = np.column_stack([(x - mean) / deviation, np.ones(len(x))])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (y - p) / len(y) - RIDGE * weights
         weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(y) + RIDGE * np.eye(len(weights)), slope)
-    return weights
+    scaled = weights[:-1] / deviation
+    return np.append(scaled, weights[-1] - scaled @ mean)
 
 
 def logit(p: Column) -> Column:

@@ -233,6 +233,14 @@ def test_quality_shrinks_sparse_hosts(spark, docs):
     assert quality.score_quality(docs.limit(0), weights, "source", "lang").count() == 0
 
 
+def test_quality_tells_rare_symbols(spark):
+    """A few symbols in every bad text are a small share, but a sure sign."""
+    rows = [(i, prose(i) if i % 8 else prose(i).replace(" ", " | ", 6), int(i % 8 > 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = by_id(quality.score_quality(df.withColumn("site", F.lit("one")), quality.fit_classifier(df), "site", "site"))
+    assert all((found[i].evidence >= 0.5) == bool(good) for i, _, good in rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -118,7 +118,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     The model grows with the number of languages, not of texts."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("key")).distinct()
+    counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, SAMPLE_TEXTS / n) * (1 << 30)))]) \
         if counts else F.lit(None)
     if not counts:

@@ -78,6 +78,14 @@ def test_languages(docs):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_languages_with_one_text_repeated(spark):
+    rows = [(i, prose(i), "en") for i in range(50)] + [(100 + i, prose(100 + i, letters="stuvwxyz"), "fr") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    copies = docs.where("doc_id = 100").crossJoin(spark.range(300_000)).drop("id")
+    found = by_id(language.identify_languages(docs, language.learn_languages(docs.unionByName(copies))))
+    assert all(found[i].lang_pred == lang for i, _, lang in rows)
+
+
 def test_phrases_are_longest_matches():
     sample, text = "the cat sat on the mat and the rat", "the rat sat on that mat xyz"
     model = language.build_model({"en": sample})

@@ -31,7 +31,7 @@ LOOSE = {
     "phone": r"(?=[0-9(])(?<![0-9+.-])(?<![0-9+][\x20(])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20-])[0-9]{3,4}[\x20-][0-9]{3,5}(?![\x20.-]?[0-9])",
 }
 #: What a text must contain for the patterns to be worth a search.
-HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]{2}", "phone": r"\+[0-9]"}
+HINTS = {"email": "@", "ip": "[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 LOOSE_HINTS = {"email": r"(?i)[(\[]at[)\]]", "phone": "[0-9]{2}"}
 CUES = {"email": "mail|contact|write|kontakt|correo|courriel", "phone": "phone|tel|call|mobile|fax|anruf|llam|appel"}
 ENDINGS = "com|org|net|edu|gov|info|de|fr|es|uk|eu"

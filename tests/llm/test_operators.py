@@ -123,7 +123,8 @@ def test_weights_prefer_what_predicts():
 
 
 PERSONAL = ["mail a.b@c.de, then x@y.z_q@r.st", "@a.b c@d e@f.g.", "1.2.3.4.5.6.7.8 and 256.1.1.1 or 10.0.0.255", "4111 1111 1111 1111 4111-1111-1111-1112",
-            "4111111111111111 4111111111111111", "call +1 (743) 555-3824 or +49 30 1234567.", "é\x01ü\x02 a@b.cd", "9" * 5000, "1 2 " * 3000, "a" * 50_000 + "@", "", None]
+            "4111111111111111 4111111111111111", "call +1 (743) 555-3824 or +49 30 1234567.", "é\x01ü\x02 a@b.cd", "9" * 5000, "1 2 " * 3000, "a" * 50_000 + "@", "", None,
+            "card " + " ".join("4111111111111111"), "card " + "-".join("4111111111111111")]
 
 
 def test_strict_personal_data(spark):

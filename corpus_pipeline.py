@@ -19,17 +19,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of each row's own: ids may be null or repeat."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = stored(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id, null ids last."""
+    keyed = _keyed(docs)
+    found = stored(near_duplicates.near_duplicates(keyed, "row_key").where("not kept").select("row_key", "component_id"), "copies")
+    members = found.unionByName(found.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    members = stored(members.join(keyed.select("row_key", "doc_id"), "row_key"), "copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
+    copies = stored(members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key"), "copies")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    leaks = stored(decontamination.find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = stored(decontamination.find_leaks(keyed, benchmark, id_col="row_key").select("row_key").distinct(), "leaks")
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

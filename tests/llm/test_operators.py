@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadence.llm import (decontamination, interpolation, language, mixing, near_duplicates, order_minhash, personal_data, quality,
                          url_rules, warc)
 
@@ -250,6 +251,18 @@ def test_quality_tells_rare_symbols(spark):
     assert all((found[i].evidence >= 0.5) == bool(good) for i, _, good in rows)
 
 
+def test_removing_stages_reach_rows_without_own_id(spark, tmp_path):
+    """Ids are null or repeat, as after a redelivery."""
+    spark.createDataFrame([(1, prose(50, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(5, prose(1)), (5, prose(1)), (3, prose(1)), (None, prose(1)), (None, prose(2)), (None, prose(2)), (7, prose(3)), (7, prose(3)), (8, None),
+            (None, f"{prose(4)} {prose(50, 30)}"), (9, f"{prose(5)} {prose(50, 30)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[i] for i in (2, 4, 6, 8, 9, 10)]))
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, rows[:9]))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

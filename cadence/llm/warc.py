@@ -137,14 +137,13 @@ def write_archives(pages: DataFrame, folder: str, date: str, smallest_revisit: i
         encoder = zstd.ZstdCompressor(level=3, **given)
         out, name, size, n = None, "", 0, 0
         for batch in batches:
-            for page_id, url, html, first in batch[["page_id", "url", "html", "first"]].itertuples(index=False):
+            for page_id, url, html, other in batch[["page_id", "url", "html", "refers_to"]].itertuples(index=False):
                 if out is None:
                     name, size, n = f"{uuid.uuid4().hex}.warc.zst", 0, 0
                     out = files.open_output_stream(f"{base}/{name}")
                     if dictionary:
                         out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
-                page_id, first = (None if pd.isna(x) else int(x) for x in (page_id, first))
-                other = first if page_id is not None and first != page_id else None
+                page_id, other = (None if pd.isna(x) else int(x) for x in (page_id, other))
                 size += out.write(encoder.compress(record(page_id, url, html.encode(), other, date))) or 0
                 n += 1
                 if out.tell() >= FILE_BYTES:
@@ -155,7 +154,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, smallest_revisit: i
             out.close()
             yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [n]})
 
-    ids = joined.select("page_id", "url", "html", "first")
+    # as text: pandas turns integers beside nulls into floats, which round ids above 2 ** 53
+    ids = joined.select(F.col("page_id").cast("string"), "url", "html",
+                        F.when(F.col("first") != F.col("page_id"), F.col("first")).cast("string").alias("refers_to"))
     return stored(ids.mapInPandas(write, "path string, records long"), "archives")
 
 
@@ -185,7 +186,7 @@ def read_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
             yield as_frame(found)
 
     def as_frame(found: list[dict]) -> pd.DataFrame:
-        frame = pd.DataFrame([[x.get(f) for f in fields] for x in found], columns=fields)
+        frame = pd.DataFrame([[x.get(f) for f in fields] for x in found], columns=fields, dtype=object)
         return frame.astype({"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
 
     files = max(archives.count(), 1)

@@ -212,6 +212,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[i].record_type == "revisit" or bytes(found[i].payload) == payload
 
 
+def test_archives_keep_large_ids(spark, tmp_path):
+    big = 2 ** 60
+    rows = [(big + 1, "same"), (big + 3, "same"), (big + 5, "other"), (None, "none")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("http://a")).coalesce(1)
+    found = warc.read_archives(spark, warc.write_archives(pages, str(tmp_path), "2025-01-01T00:00:00Z")).collect()
+    assert {(r.page_id, r.record_type, r.refers_to) for r in found} == {
+        (big + 1, "revisit", big + 3), (big + 3, "response", None), (big + 5, "response", None), (None, "response", None)}
+
+
 def test_broken_records_are_named():
     sound = warc.record(1, "http://a", b"text", None, "2025-01-01T00:00:00Z")
     assert "error" not in warc.parse(sound)

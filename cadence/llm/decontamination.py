@@ -3,8 +3,8 @@
 Windows as long as an item are laid over a document wherever it repeats five
 words of one, and fingerprinted by SimHash over its five-word shingles. Fingerprints
 are filed under RADIUS + 1 blocks of their bits: two that differ in at most RADIUS
-bits agree in a block, so the join on blocks finds every one. Candidates are
-confirmed by the similarity of their shingles, each weighing as often as it occurs.
+bits agree in a block, so the join on blocks finds every one. A window meets only
+the items whose words it was laid for. Candidates are confirmed by the similarity of their shingles, each weighing as often as it occurs.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
     """
     items = stored(benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("w")).where(f"size(w) >= {ANCHOR}")
                    .select("item", F.size("w").alias("length"), runs(F.col("w"), ANCHOR).alias("anchors"), runs(F.col("w"), SHINGLE).alias("shingles"))
-                   .withColumn("print", simhash(F.col("shingles"))), "items")
-    anchors = items.select("length", F.posexplode("anchors").alias("offset", "anchor")).distinct()
+                   .withColumn("print", simhash(F.col("shingles"))).withColumn("item_key", F.xxhash64("item", "shingles")), "items")
+    anchors = items.select("item_key", "length", F.posexplode("anchors").alias("offset", "anchor")).distinct()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
@@ -78,16 +78,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
     following = F.arrays_zip(*[F.slice("w", F.lit(k + 1), size).alias(f"w{k}") for k in range(ANCHOR)])
     placed = listed.select("key", F.posexplode(following).alias("at", "run")).select(
         "key", "at", F.xxhash64(*[F.col("run")[f"w{k}"] for k in range(ANCHOR)]).alias("anchor"))
-    starts = placed.join(anchors, "anchor").select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")
-    starts = stored(starts.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("starts")), "windows")
+    starts = placed.join(anchors, "anchor").select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length", "item_key")
+    starts = starts.groupBy("key", "start", "length").agg(F.array_sort(F.collect_set("item_key")).alias("items"))
+    starts = stored(starts.groupBy("key").agg(F.collect_list(F.struct("start", "length", "items")).alias("starts")), "windows")
 
-    cut = F.transform("starts", lambda s: F.struct(s["length"].alias("length"), F.slice("w", s["start"] + 1, s["length"]).alias("w")))
+    cut = F.transform("starts", lambda s: F.struct(s["items"].alias("items"), F.slice("w", s["start"] + 1, s["length"]).alias("w")))
     windows = (rows.join(starts, "key").select("id", "starts", words(F.col("text")).alias("w")).select("id", F.explode(cut).alias("window"))
-               .select("id", "window.length", runs(F.col("window.w"), SHINGLE).alias("found")).distinct())
+               .select("id", "window.items", runs(F.col("window.w"), SHINGLE).alias("found")).distinct())
     windows = stored(windows.withColumn("found_print", simhash(F.col("found"))), "windows")
-    filed = windows.withColumn("block", F.explode(blocks(F.col("found_print"))))
+    filed = windows.withColumn("item_key", F.explode("items")).withColumn("block", F.explode(blocks(F.col("found_print"))))
     known = items.withColumn("block", F.explode(blocks(F.col("print"))))
-    near = filed.join(known, ["length", "block"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("found_print"))) <= RADIUS)
+    near = filed.join(known, ["item_key", "block"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("found_print"))) <= RADIUS)
     alike = near.select("id", "item", "found", "shingles").distinct().withColumn("similarity", similarity(F.col("found"), F.col("shingles")))
     return (alike.where(F.col("similarity") >= least).groupBy("id", "item").agg(F.max("similarity").alias("similarity"))
             .toDF(id_col, item_col, "similarity"))

@@ -163,6 +163,15 @@ def test_leaks(spark):
     assert decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), empty).count() == 0
 
 
+def test_leaks_compare_only_items_that_share_words(spark, monkeypatch):
+    """With every limit open, what is compared is what is returned."""
+    monkeypatch.setattr(decontamination, "RADIUS", 64)
+    items = [(i, prose(300 + i, 20)) for i in range(20)]
+    docs = spark.createDataFrame([(i, f"{prose(i)} {text}") for i, text in items], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), least=0.0)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
+
+
 def test_block_join_finds_all_within_radius(spark):
     pick = random.Random(3)
     one = pick.getrandbits(63)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import (activities, activity_records, audit, dashboard, dimension, fact,
+from cadence.plans import (activities, activity_records, attribution, audit, dashboard, dimension, fact,
                            leads, programs)
 from cadence.session import configure, run_dir
 from cadence.sources.store import define_model, write_table
@@ -291,10 +291,10 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def _feed(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     from cadence.streaming.sources import read_feed_stream
     configure(spark)
-    return read_feed_stream(spark, source_dir, name)
+    return read_feed_stream(spark, source_dir, name, files_per_batch)
 
 
 def stream_load_activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,14 +350,13 @@ def stream_program_window_counts(spark: SparkSession, source_dir: str) -> DataFr
     return emitted_window_counts(spark, table)
 
 
-def _run_activity_model(spark: SparkSession, source_dir: str, job: str):
+def _run_activity_model(spark: SparkSession, source_dir: str, job: str, files_per_batch: int | None = None):
     from cadence.plans.incremental import ActivityModel
     from cadence.streaming.jobs import start_enriched_activities, tagged_union
     table, checkpoint = _stream_dirs(spark, job)
-    model = ActivityModel(spark, table, compact_every=20)
-    feed = tagged_union(_feed(spark, source_dir, "activity_log"),
-                        _feed(spark, source_dir, "lead_changes"),
-                        _feed(spark, source_dir, "program_feed"))
+    model = ActivityModel(spark, table)
+    feed = tagged_union(*[_feed(spark, source_dir, name, files_per_batch)
+                          for name in ("activity_log", "lead_changes", "program_feed")])
     run_to_end(start_enriched_activities(feed, model, checkpoint))
     return model
 
@@ -370,9 +369,12 @@ def stream_activity_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_activity_model(spark, source_dir, "fact-stream").fact_table()
 
 
-def stream_window_counts_signed(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cadence.streaming.jobs import signed_dimension_counts
-    return signed_dimension_counts(_run_activity_model(spark, source_dir, "signed-stream"))
+def stream_window_counts_signed(spark: SparkSession, source_dir: str,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Every window count the stream wrote, first values and later corrections: each
+    micro-batch adds the signs of its dimension changes to the counts held so far.
+    The row with the largest ``batch`` is a window's current count, 0 if it vanished."""
+    return _run_activity_model(spark, source_dir, "signed-stream", files_per_batch).fact_changes()
 
 
 def stream_dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -394,3 +396,38 @@ def lead_engagement_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 def program_channel_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and program channel: activities and share of the month."""
     return fact.channel_monthly_mix(activity_programs(spark, source_dir))
+
+
+# --- leads over time, attribution and reach ----------------------------------------
+
+def lead_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lead version with the span in which it held, as a stored table."""
+    return define_model(leads.lead_history(_raw(spark, source_dir, "lead_changes")), "lead_history", "table",
+                        run_dir(spark, "lead-history"))
+
+
+def lead_state_at_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status and score each activity's lead had when the activity happened."""
+    return leads.lead_state_at_activity(_activities(spark, source_dir), lead_history(spark, source_dir))
+
+
+def program_conversion_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each program contributed to leads' high-intent activities."""
+    touches = define_model(activity_programs(spark, source_dir).select(
+        "lead_id", "program_id", "program_name", "activity_type", "activity_ts"), "program_touches", "table", run_dir(spark, "touches"))
+    return attribution.program_conversion_credit(touches)
+
+
+def program_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct leads and activities per program, region and industry, with subtotals."""
+    return attribution.program_audience(activity_programs(spark, source_dir), _leads(spark, source_dir))
+
+
+def lead_first_touch_program(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The program of each lead's earliest activity."""
+    return attribution.lead_first_touch_program(_activities(spark, source_dir), _programs(spark, source_dir))
+
+
+def program_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, cost and return on investment per program."""
+    return attribution.program_roi(_raw(spark, source_dir, "program_bookings"), _programs(spark, source_dir))

@@ -147,3 +147,24 @@ def signed_changes(df: DataFrame, key: Sequence[str], seq: str, image_cols: Sequ
     exploded = with_prev.filter(first | ~same).select(*key, seq, F.explode(rows).alias("__c"))
     return exploded.select(*key, seq, F.col("__c.sign").alias("sign"),
                            *[F.col("__c.img")[c].alias(c) for c in image_cols])
+
+
+def states_around(history: DataFrame, batch: int, key: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str]) -> DataFrame:
+    """The newest row of each key before ``batch`` (``sign`` -1) and with it (``sign`` 1).
+
+    ``history`` holds versions with the ``batch`` that brought them; the largest
+    ``order`` wins, null lowest.  Both states come from one aggregation, combined
+    map-side, so a key with many versions ships two rows per task."""
+    version = F.struct(*[F.col(c).alias(f"order_{c}") for c in order], *columns)
+    newest = history.groupBy(*key).agg(F.max(F.when(F.col("batch") < batch, version)).alias("old"),
+                                       F.max(version).alias("new"))
+    states = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")),
+                     F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")))
+    return newest.select(*key, F.explode(states).alias("state")).where("state.row is not null").select(
+        *key, "state.sign", *[F.col("state.row")[c].alias(c) for c in columns])
+
+
+def net_changes(states: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Signed rows without those that stand in both states (null equals null)."""
+    return states.groupBy(*columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")

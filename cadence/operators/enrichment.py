@@ -14,19 +14,19 @@ PROGRAM_COLUMNS = {"name": "program_name", "channel": "program_channel",
                    "status": "program_status"}
 
 
-def join_leads(activities: DataFrame, leads: DataFrame) -> DataFrame:
-    """Left join on ``lead_id = m_id``: adds the five lead columns; activities
-    without a lead stay with nulls.  Leads grow with the data, so the strategy
-    is left to adaptive execution, which also splits a hot lead's partition."""
-    lead_side = leads.select(F.col("m_id").alias("__lead_key"),
+def join_leads(activities: DataFrame, leads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Left join on ``lead_id = m_id`` and the columns ``by`` that both sides have:
+    adds the five lead columns; activities without a lead stay with nulls.  Leads
+    grow with the data, so the strategy is left to adaptive execution, which also
+    splits a hot lead's partition."""
+    lead_side = leads.select(F.col("m_id").alias("lead_id"), *by,
                              *[F.col(s).alias(t) for s, t in LEAD_COLUMNS.items()])
-    joined = activities.join(lead_side, activities["lead_id"] == lead_side["__lead_key"], "left")
-    return joined.drop("__lead_key")
+    return activities.join(lead_side, ["lead_id", *by], "left")
 
 
 def join_programs(activities: DataFrame, programs: DataFrame, program_id: str = "program_id",
-                  exclude_draft: bool = True) -> DataFrame:
-    """Inner join on the program id (an activity without a usable program has no
+                  exclude_draft: bool = True, by: Sequence[str] = ()) -> DataFrame:
+    """Inner join on the program id and the columns ``by`` (an activity without a usable program has no
     row), keeping programs whose status is not exactly ``'Draft'``.
 
     The program side is one row per program.  Spark broadcasts it when its
@@ -36,9 +36,9 @@ def join_programs(activities: DataFrame, programs: DataFrame, program_id: str =
     prog = programs
     if exclude_draft:
         prog = prog.filter(F.col("status") != "Draft")
-    prog = prog.select(F.col("program_id").alias(program_id),
+    prog = prog.select(F.col("program_id").alias(program_id), *by,
                        *[F.col(s).alias(t) for s, t in PROGRAM_COLUMNS.items()])
-    return activities.join(prog, program_id, "inner")
+    return activities.join(prog, [program_id, *by], "inner")
 
 
 def lookup_join(df: DataFrame, external: DataFrame, left_on: str, right_on: str,

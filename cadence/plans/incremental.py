@@ -1,15 +1,14 @@
-"""Incremental maintenance of the clean tables, the activity dimension and the
-program fact from batches of new raw rows.
-
-Each batch is merged into three keyed clean stores.  Only activities touched by
-the batch (their own id changed, or their lead or program changed) are
-re-enriched; their dimension rows are upserted or retracted, and only the fact
-windows those rows occupied before or after are recounted.  The result after any
-sequence of batches equals a full rebuild over the same rows, including
-activities whose lead or program arrives in a later batch.
-
-State is read "as of the previous batch" for the before-image, so replaying a
-batch (after a failure) rewrites exactly the same change rows.
+"""Incremental maintenance of the activity dimension and the program fact.
+
+Every batch of raw rows is cleaned row by row and kept in folders of its own
+(``<table>/batch=<n>``).  The batch then revises only what depends on it: the
+activities it names, and those whose lead or program it changed.  For these the
+dimension row before and after the batch is built in one pass, and rows that differ
+are stored as signed changes: -1 takes the old row out, +1 brings the new one in.
+Summing signs per window and program moves the fact by the same amounts.
+
+A batch reads only earlier batches and itself and replaces only its own folders,
+so running it again, after a failure, leaves the same rows.
 """
 
 from __future__ import annotations
@@ -17,159 +16,132 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators.changelog import distinct_arrivals
-from cadence.operators.cleaning import (program_ref, project_activities, unwrap_cdc,
-                                        valid_activity, valid_lead)
-from cadence.plans import fact as fact_plan
-from cadence.plans.activities import CLEAN_ACTIVITY_COLUMNS
-from cadence.plans.dimension import DIMENSION_COLUMNS, enrich_activities
+from cadence.functions.time import epoch_millis, window_bounds
+from cadence.operators.changelog import latest_per_key, net_changes, states_around
+from cadence.operators.cleaning import program_ref, project_activities, valid_activity
+from cadence.operators.enrichment import LEAD_COLUMNS, PROGRAM_COLUMNS, join_leads, join_programs
+from cadence.plans.dimension import DIMENSION_COLUMNS
 from cadence.plans.fact import FACT_COLUMNS, FACT_WINDOW
-from cadence.plans.leads import LEAD_COLUMNS
-from cadence.plans.programs import PROGRAM_COLUMNS, program_versions
-from cadence.sources.store import BatchStore
+from cadence.plans.leads import lead_versions
+from cadence.plans.programs import program_versions
+from cadence.sources.store import read_or_empty
+from cadence.tables import DIMENSION_CHANGES, FACT_CHANGES, RAW_SCHEMAS
 
-_REV = "__rev"
+ACTIVITY_COLUMNS = ("lead_id", "activity_type", "primary_attribute_value", "activity_ts", "program_id")
 
 
 class ActivityModel:
-    """Stored clean tables, dimension and fact under one folder."""
+    """Change tables of the dimension and the fact under one folder.
 
-    def __init__(self, spark: SparkSession, location: str, window: str = FACT_WINDOW,
-                 compact_every: int | None = None):
-        root = location.rstrip("/")
+    Batch numbers must increase; only the latest batch may be run again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, window: str = FACT_WINDOW):
         self.spark = spark
+        self.root = location.rstrip("/")
         self.window = window
-        # Fold each store into a new base every ``compact_every`` batches, so that
-        # reading the current state does not grow with the number of batches.
-        self.compact_every = compact_every
-        self.activities = BatchStore(spark, f"{root}/clean_activities", ["activity_id"], ["_seq"])
-        self.leads = BatchStore(spark, f"{root}/lead_state", ["m_id"], ["source_ts_ms", "_seq"])
-        self.programs = BatchStore(spark, f"{root}/program_state", ["program_id"],
-                                   ["_rowtime", "_seq"])
-        self.dimension = BatchStore(spark, f"{root}/enrich_activities", ["activity_id"], [_REV])
-        self.fact = BatchStore(spark, f"{root}/program_activity_fact",
-                               ["window_start", "program_id"], [_REV])
 
     # -- reading ---------------------------------------------------------------------
 
-    def clean_activities(self, upto: int | None = None) -> DataFrame | None:
-        return self.activities.current(CLEAN_ACTIVITY_COLUMNS, upto=upto)
+    def dimension_changes(self) -> DataFrame:
+        """Signed dimension rows with the ``batch`` that caused them."""
+        return read_or_empty(self.spark, f"{self.root}/dimension_changes", DIMENSION_CHANGES)
 
-    def clean_leads(self, upto: int | None = None) -> DataFrame | None:
-        state = self.leads.current(upto=upto)
-        if state is None:
-            return None
-        return state.filter(F.col("valid") & F.col("m_id").isNotNull()).select(*LEAD_COLUMNS)
+    def dimension_table(self) -> DataFrame:
+        """The dimension after the last batch: each activity's newest row, unless taken out."""
+        newest = latest_per_key(self.dimension_changes(), ["activity_id"], [F.desc("batch"), F.desc("sign")])
+        return newest.where("sign = 1").select(*DIMENSION_COLUMNS)
 
-    def clean_programs(self, upto: int | None = None) -> DataFrame | None:
-        return self.programs.current(PROGRAM_COLUMNS, upto=upto)
+    def fact_changes(self) -> DataFrame:
+        """Revised fact rows per ``batch``; a count of 0 means that the row vanished."""
+        return read_or_empty(self.spark, f"{self.root}/fact_changes", FACT_CHANGES)
 
-    def dimension_table(self, upto: int | None = None) -> DataFrame | None:
-        return self.dimension.current(DIMENSION_COLUMNS, upto=upto)
+    def fact_table(self) -> DataFrame:
+        """The fact after the last batch."""
+        newest = latest_per_key(self.fact_changes(), ["window_start", "program_id"], [F.desc("batch")])
+        return newest.where("nb_activities > 0").select(*FACT_COLUMNS)
 
-    def fact_table(self, upto: int | None = None) -> DataFrame | None:
-        return self.fact.current(FACT_COLUMNS, upto=upto)
+    def fact_records(self) -> DataFrame:
+        """Published fact records, as :meth:`publish_fact` appended them."""
+        return self.spark.read.parquet(f"{self.root}/fact_records")
 
     # -- writing ---------------------------------------------------------------------
 
-    def _empty(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
-    def apply_batch(self, batch_id: int, activity_rows: DataFrame | None,
-                    lead_rows: DataFrame | None, program_rows: DataFrame | None) -> None:
-        """Merge one batch of raw rows (any of them may be None) and revise the
-        dimension and fact.  Batch ids must increase; replaying the latest id
-        rewrites the same rows."""
-        b = int(batch_id)
-        changed = []
-        if activity_rows is not None:
-            acts = project_activities(distinct_arrivals(activity_rows).filter(valid_activity()))
-            self.activities.write_batch(b, acts)
-            changed.append(("activity_id", self.activities.changes(only=b)
-                            .select("activity_id").distinct()))
-        if lead_rows is not None:
-            versions = unwrap_cdc(distinct_arrivals(lead_rows)).withColumn("valid", valid_lead())
-            self.leads.write_batch(b, versions)
-            changed.append(("lead_id", self.leads.changes(only=b)
-                            .select(F.col("m_id").alias("lead_id")).distinct()))
-        if program_rows is not None:
-            valid = program_versions(program_rows).filter(F.col("reason").isNull()).select(
-                F.col("program_key").alias("program_id"), "name", "channel", "status",
-                "workspace", "_rowtime", "_seq")
-            self.programs.write_batch(b, valid)
-            changed.append(("program_id", self.programs.changes(only=b)
-                            .select("program_id").distinct()))
-        self._revise(b, changed)
-        if self.compact_every and (b + 1) % self.compact_every == 0:
-            for store in (self.activities, self.leads, self.programs, self.dimension, self.fact):
-                store.compact(b)
-
-    def _revise(self, b: int, changed: list[tuple[str, DataFrame]]) -> None:
-        acts_now = self.clean_activities(b)
-        if acts_now is None or not changed:
-            return
-        refs = acts_now.withColumn("program_id", program_ref())
-        affected = None
-        for col, keys in changed:
-            # Key sets of one batch: adaptive execution broadcasts them when small.
-            hit = refs.join(keys, col, "left_semi").select("activity_id")
-            affected = hit if affected is None else affected.unionByName(hit)
-        affected = affected.distinct()
-        touched = acts_now.join(affected, "activity_id", "left_semi")
-
-        leads_now = self.clean_leads(b)
-        progs_now = self.clean_programs(b)
-        if leads_now is None:
-            leads_now = self._empty(", ".join(f"{c} string" for c in LEAD_COLUMNS)).select(
-                F.col("m_id").cast("bigint"), "email", "first_name", "last_name",
-                F.col("lead_score").cast("int"), "status",
-                F.lit(None).cast("map<string,string>").alias("attributes"),
-                F.col("created_at").cast("timestamp"))
-        if progs_now is None:
-            new_rows = None
-        else:
-            new_rows = enrich_activities(touched, leads_now, progs_now)
-
-        # Dimension changes: new rows upsert, affected ids without a row retract.
-        if new_rows is None:
-            dim_changes = affected.select("activity_id", F.lit(True).alias("_deleted"))
-            for c in DIMENSION_COLUMNS[1:]:
-                dim_changes = dim_changes.withColumn(c, F.lit(None))
-        else:
-            dim_changes = affected.join(new_rows.withColumn("__hit", F.lit(True)),
-                                        "activity_id", "left").withColumn(
-                "_deleted", F.col("__hit").isNull()).drop("__hit")
-        dim_before = self.dimension_table(b - 1)
-        template = self._dimension_template()
-        dim_changes = dim_changes.select(
-            *[F.col(c).cast(template[c]) for c in DIMENSION_COLUMNS], "_deleted",
-            F.lit(b).cast("bigint").alias(_REV))
-        self.dimension.write_batch(b, dim_changes)
-
-        # Fact windows occupied before or after by the affected activities.
-        start = F.window("activity_ts", self.window)["start"]
-        written = self.dimension.changes(only=b).filter(~F.col("_deleted")).select(
-            start.alias("window_start"), "program_id")
-        groups = written
-        if dim_before is not None:
-            old = dim_before.join(affected, "activity_id", "left_semi").select(
-                start.alias("window_start"), "program_id")
-            groups = groups.unionByName(old)
-        groups = groups.distinct()
-        dim_now = self.dimension_table(b)
-        recount = fact_plan.program_activity_fact(
-            dim_now.withColumn("window_start", start).join(groups, ["window_start", "program_id"],
-                                                           "left_semi").drop("window_start"),
-            self.window)
-        fact_changes = groups.join(recount.withColumn("__hit", F.lit(True)),
-                                   ["window_start", "program_id"], "left").select(
-            "window_start", "window_end", "program_id", "program_name", "nb_activities",
-            F.col("__hit").isNull().alias("_deleted"), F.lit(b).cast("bigint").alias(_REV))
-        self.fact.write_batch(b, fact_changes)
-
-    @staticmethod
-    def _dimension_template() -> dict[str, str]:
-        types = {c: "string" for c in DIMENSION_COLUMNS}
-        types.update(activity_id="bigint", lead_id="bigint", program_id="bigint",
-                     lead_score="int", activity_ts="timestamp")
-        return types
+    def apply_batch(self, batch: int, activity_rows: DataFrame | None, lead_rows: DataFrame | None,
+                    program_rows: DataFrame | None) -> None:
+        """Store one batch of raw rows (None: no rows) and revise dimension and fact."""
+        def rows(df: DataFrame | None, feed: str) -> DataFrame:
+            return self.spark.createDataFrame([], RAW_SCHEMAS[feed]) if df is None else df
+
+        activities = project_activities(rows(activity_rows, "activity_log").where(valid_activity()))
+        versions = lead_versions(rows(lead_rows, "lead_changes"))
+        programs = program_versions(rows(program_rows, "program_feed")).where("reason is null")
+        self._write(activities.withColumn("program_id", program_ref()).drop("metadata"), "activities", batch)
+        self._write(versions.where("m_id is not null"), "leads", batch)
+        self._write(programs.drop("program_id").withColumnRenamed("program_key", "program_id"), "programs", batch)
+        self._write(self._revised_dimension(batch), "dimension_changes", batch)
+        self._write(self._revised_fact(batch), "fact_changes", batch)
+
+    def publish_fact(self, batch: int) -> None:
+        """Append a keyed record for each window and program name whose row ``batch``
+        changed, with a null value (tombstone) where the row vanished.
+
+        Among programs that share a name in a window, the one with the highest id
+        gives the row, as in the stored fact by name.
+        """
+        history = self.fact_changes().where(F.col("batch") <= batch)
+        windows = history.where(F.col("batch") == batch).select("window_start").distinct()
+        states = states_around(history.join(windows, "window_start", "left_semi"), batch, ["window_start", "program_id"],
+                               ["batch"], ["window_end", "program_name", "nb_activities"])
+        named = latest_per_key(states.where("nb_activities > 0"), ["sign", "window_start", "program_name"], [F.desc("program_id")])
+        start, end = (epoch_millis(F.col(c)).alias(c) for c in ("window_start", "window_end"))
+        value = F.to_json(F.struct(start, end, "program_id", "program_name", "nb_activities"))
+        records = net_changes(named, FACT_COLUMNS).groupBy("window_start", "program_name").agg(
+            F.max(F.when(F.col("sign") > 0, value)).alias("record_value"))
+        self._write(records.select("window_start", "program_name", F.to_json(F.struct(start, "program_name")).alias("record_key"),
+                                   "record_value"), "fact_records", batch)
+
+    def _write(self, df: DataFrame, name: str, batch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={int(batch)}")
+
+    def _revised_dimension(self, batch: int) -> DataFrame:
+        activities, leads, programs = (self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= batch)
+                                       for name in ("activities", "leads", "programs"))
+
+        def named(df: DataFrame, key: str) -> DataFrame:
+            """All versions of the keys that occur in this batch."""
+            return df.join(df.where(F.col("batch") == batch).select(key).distinct(), key, "left_semi")
+
+        def lead_states(df: DataFrame) -> DataFrame:
+            return states_around(df, batch, ["m_id"], ["source_ts_ms", "_seq"], [*LEAD_COLUMNS, "valid"]).where("valid").drop("valid")
+
+        def program_states(df: DataFrame) -> DataFrame:
+            return states_around(df, batch, ["program_id"], ["_rowtime", "_seq"], [*PROGRAM_COLUMNS])
+
+        def changed(states: DataFrame, key: str, name: str) -> DataFrame:
+            differing = net_changes(states, [c for c in states.columns if c != "sign"])
+            return differing.select(F.col(key).alias(name)).distinct().withColumn(f"{name}_changed", F.lit(True))
+
+        lead_changed = changed(lead_states(named(leads, "m_id")), "m_id", "lead_id")
+        program_changed = changed(program_states(named(programs, "program_id")), "program_id", "program_id")
+        dependent = activities.select("activity_id", "lead_id", "program_id", (F.col("batch") == batch).alias("arrived")).join(
+            lead_changed, "lead_id", "left").join(program_changed, "program_id", "left").where(
+            "arrived or lead_id_changed or program_id_changed")
+        touched = activities.join(dependent.select("activity_id").distinct(), "activity_id", "left_semi")
+        states = states_around(touched, batch, ["activity_id"], ["_seq"], ACTIVITY_COLUMNS).where("program_id is not null")
+        joined = join_leads(join_programs(states, program_states(programs), by=["sign"]), lead_states(leads), by=["sign"])
+        return net_changes(joined, DIMENSION_COLUMNS)
+
+    def _revised_fact(self, batch: int) -> DataFrame:
+        start, end = window_bounds(F.col("activity_ts"), self.window)
+        keys = ["window_start", "window_end", "program_id"]
+        moved = self.dimension_changes().where(F.col("batch") == batch).groupBy(
+            start.alias("window_start"), end.alias("window_end"), "program_id").agg(
+            F.sum("sign").alias("moved"), F.max(F.when(F.col("sign") > 0, F.col("program_name"))).alias("new_name"))
+        earlier = self.fact_changes().where(F.col("batch") < batch).join(moved.select(*keys), keys, "left_semi")
+        before = latest_per_key(earlier, keys, [F.desc("batch")]).select(*keys, "program_name", "nb_activities")
+        count = F.coalesce("nb_activities", F.lit(0)) + F.col("moved")
+        name = F.coalesce("new_name", "program_name")
+        return moved.join(before, keys, "left").where((F.col("moved") != 0) | ~name.eqNullSafe(F.col("program_name"))).select(
+            *keys, name.alias("program_name"), count.alias("nb_activities"))
+

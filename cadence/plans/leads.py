@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.operators.changelog import distinct_arrivals, latest_per_key
 from cadence.operators.cleaning import lead_checks, unwrap_cdc, valid_lead
 from cadence.operators.entities import display_name
+from cadence.operators.intervals import as_of_join, with_next_time
 
 LEAD_COLUMNS = ("m_id", "email", "first_name", "last_name", "lead_score", "status",
                 "attributes", "created_at")
@@ -55,6 +56,25 @@ def rejected_lead_versions(raw: DataFrame) -> DataFrame:
     return newest.select("m_id", "_seq", *[c.alias(n) for n, c in checks.items()])
 
 
+def lead_history(raw: DataFrame) -> DataFrame:
+    """Every version of every lead with the span in which it held.
+
+    Versions follow each other by source time, however late they arrived.  Of versions
+    with equal source time only the last arrival counts.  Null bounds are open."""
+    versions = latest_per_key(lead_versions(raw).where("m_id is not null"), ["m_id", "source_ts_ms"], [F.desc("_seq")])
+    spans = with_next_time(versions.withColumn("valid_from", F.timestamp_millis("source_ts_ms")), ["m_id"], "valid_from", "valid_to")
+    return spans.select("_seq", "m_id", "valid_from", "valid_to", "op", *LEAD_COLUMNS[1:], "valid")
+
+
+def lead_state_at_activity(activities: DataFrame, history: DataFrame) -> DataFrame:
+    """Each activity with the status and score its lead had at that time; nulls if
+    the lead was unknown then or its version was invalid."""
+    versions = history.select(F.col("m_id").alias("lead_id"), "valid_from", F.when(F.col("valid"), F.col("_seq")).alias("lead_version_seq"),
+                              F.when(F.col("valid"), F.col("status")).alias("lead_status"), F.when(F.col("valid"), F.col("lead_score")).alias("lead_score"))
+    return as_of_join(activities.select("activity_id", "lead_id", "activity_ts"), versions, ["lead_id"], "activity_ts",
+                      ["lead_version_seq", "lead_status", "lead_score"], since="valid_from")
+
+
 def lead_display_names(leads: DataFrame) -> DataFrame:
     return leads.select("m_id", display_name(F.col("first_name"), F.col("last_name"),
                                              F.col("email")).alias("display_name"))

@@ -17,6 +17,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Settings that only a new session can take: without recording where each column
+# expression was written, wide plans are built about a third faster.
+START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(app_name: str = "cadence", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -28,7 +32,7 @@ def build_session(app_name: str = "cadence", master: str | None = None,
         builder = builder.master(master)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**SESSION_SETTINGS, **START_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -16,8 +16,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadence.operators.changelog import latest_per_key
 
@@ -43,6 +45,16 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The table at ``location``, or no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_rows(df: DataFrame, location: str) -> None:
     """Append ``df`` to the log at ``location``; existing files stay as they are."""
     df.write.mode("append").option("compression", "snappy").parquet(location)

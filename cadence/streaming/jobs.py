@@ -264,34 +264,3 @@ def latest_dashboard_metrics(spark: SparkSession, location: str) -> DataFrame:
     counters = spark.read.parquet(f"{root}/counters").drop("last_error")
     last = summary.agg(F.max("batch_id").alias("batch_id"))
     return summary.join(last, "batch_id").join(counters, "batch_id").drop("batch_id")
-
-
-def signed_dimension_counts(model: ActivityModel, size: str = WINDOW) -> DataFrame | None:
-    """Window counts from the signed change feed of the maintained dimension.
-
-    Every dimension revision retracts the activity's previous image (-1) and adds
-    the new one (+1); signs are summed per window, program and activity, and the
-    activities with a positive sum are counted.  Corrections thus move an
-    activity between programs or windows.
-    """
-    from pyspark.sql import Window
-    changes = model.dimension.changes()
-    if changes is None:
-        return None
-    start = F.window("activity_ts", size)
-    img = F.struct(start["start"].alias("window_start"), start["end"].alias("window_end"),
-                   F.col("program_id"), F.coalesce("program_name", F.lit("UNKNOWN"))
-                   .alias("program_name"))
-    versions = changes.select("activity_id", "batch_id", "_deleted",
-                              F.when(~F.col("_deleted"), img).alias("img"))
-    prev = F.lag("img").over(Window.partitionBy("activity_id").orderBy("batch_id"))
-    signed = versions.withColumn("prev", prev).select(
-        "activity_id", F.explode(F.array(
-            F.struct(F.lit(-1).alias("sign"), F.col("prev").alias("img")),
-            F.struct(F.lit(1).alias("sign"), F.col("img").alias("img")))).alias("c")
-    ).filter(F.col("c.img").isNotNull())
-    net = signed.groupBy("activity_id", F.col("c.img").alias("img")).agg(
-        F.sum("c.sign").alias("n")).filter(F.col("n") > 0)
-    return net.groupBy("img").agg(F.count(F.lit(1)).alias("nb_activities")).select(
-        "img.window_start", "img.window_end", "img.program_id", "img.program_name",
-        "nb_activities")

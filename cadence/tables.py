@@ -35,12 +35,17 @@ KEYED_RECORDS = _schema(
     ("record_key", T.StringType()), ("record_value", T.StringType()),
     ("_seq", T.LongType()), ("_rowtime", T.TimestampType()))
 
+PROGRAM_BOOKINGS = _schema(
+    ("program_id", T.LongType()), ("revenue_cents", T.LongType()), ("cost_cents", T.LongType()),
+    ("_seq", T.LongType()), ("_rowtime", T.TimestampType()))
+
 RAW_SCHEMAS = {
     "activity_log": ACTIVITY_LOG,
     "lead_changes": LEAD_CHANGES,
     "program_feed": PROGRAM_FEED,
     "activity_messages": KEYED_RECORDS,
     "window_count_records": KEYED_RECORDS,
+    "program_bookings": PROGRAM_BOOKINGS,
 }
 
 CLEAN_ACTIVITIES = _schema(
@@ -57,6 +62,21 @@ CLEAN_PROGRAMS = _schema(
     ("program_id", T.LongType()), ("name", T.StringType()), ("channel", T.StringType()),
     ("status", T.StringType()), ("workspace", T.StringType()))
 
+# Changes of the dimension and the fact, per batch of raw rows.
+DIMENSION_CHANGES = _schema(
+    ("activity_id", T.LongType()), ("lead_id", T.LongType()), ("activity_type", T.StringType()),
+    ("primary_attribute_value", T.StringType()), ("activity_ts", T.TimestampType()),
+    ("lead_email", T.StringType()), ("lead_first_name", T.StringType()),
+    ("lead_last_name", T.StringType()), ("lead_score", T.IntegerType()),
+    ("lead_status", T.StringType()), ("program_id", T.LongType()), ("program_name", T.StringType()),
+    ("program_channel", T.StringType()), ("program_status", T.StringType()),
+    ("sign", T.IntegerType()), ("batch", T.LongType()))
+
+FACT_CHANGES = _schema(
+    ("window_start", T.TimestampType()), ("window_end", T.TimestampType()),
+    ("program_id", T.LongType()), ("program_name", T.StringType()),
+    ("nb_activities", T.LongType()), ("batch", T.LongType()))
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("activity_log", "lead_changes", "program_feed", "activity_messages",
-          "window_count_records")
+          "window_count_records", "program_bookings")
 SQL_DIR = Path(__file__).resolve().parent.parent / "cadence" / "plans" / "sql"
 
 

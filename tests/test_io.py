@@ -87,19 +87,3 @@ def test_compaction_keeps_deletions_and_can_be_replayed(spark, tmp_path):
     assert sorted((tmp_path / "store/bases/data/batch_id=1").glob("*.parquet")) == base
     store.write_batch(2, spark.createDataFrame([(2, "late", 4, False)], schema))   # older than the deletion
     assert [tuple(r) for r in store.current(["k", "v"]).collect()] == [(1, "a")]
-
-
-def test_incremental_model_with_compaction_matches_full_build(spark, sf_small, tmp_path):
-    from cadence import jobs
-    from cadence.plans.incremental import ActivityModel
-    from cadence.tables import read_raw
-    model = ActivityModel(spark, str(tmp_path / "model"), compact_every=2)
-    feeds = [read_raw(spark, sf_small, n) for n in ("activity_log", "lead_changes",
-                                                    "program_feed")]
-    for k in range(3):
-        parts = [f.filter(F.col("_seq") % 3 == k) for f in feeds]
-        model.apply_batch(k, *parts)
-    got = model.fact_table()
-    want = jobs.program_activity_fact(spark, sf_small)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert model.fact.base_ids() == [1]

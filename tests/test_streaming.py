@@ -100,8 +100,8 @@ def test_enriched_stream_any_interleaving(spark, sf_small, work):
     streaming.run_to_end(streaming.start_enriched_activities(feed, model, os.path.join(work, "ck")))
     assert same_rows(model.dimension_table(), jobs.enrich_activities(spark, sf_small))
     assert same_rows(model.fact_table(), jobs.program_activity_fact(spark, sf_small))
-    assert same_rows(streaming.signed_dimension_counts(model),
-                     jobs.program_activity_fact(spark, sf_small))
+    corrections = model.fact_changes()
+    assert corrections.groupBy("window_start", "program_id").count().where("count > 1").count() > 0
 
 
 def test_dashboard_stream(spark, sf_small, work):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, interpolation, language, mixing, near_duplicates, personal_data, quality, url_rules, warc
+from cadence.llm import (decontamination, divergence, interpolation, language, mixing, near_duplicates, personal_data, quality, secret_scan,
+                         url_rules, warc)
 from cadence.session import run_dir
 
 #: Hosts and starts of paths to block or allow.
@@ -59,19 +62,36 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.withColumn("held_out", held_out("doc_id", 7, 2))
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counted(spans: Column, kinds: Iterable[str]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return [count(kind) for kind in kinds]
+
+
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count personal data by kind in every document and say where it stands."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.learn(docs)).select("doc_id", "spans")
     strict = F.filter("spans", lambda s: s["strict"])
+    return found.select("doc_id", *_counted(strict, personal_data.KINDS), F.sha2(_listed(strict), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count secrets by rule in every document and say where they and other likely secrets stand."""
+    found = secret_scan.find_secrets(table(spark, source_dir, "documents").select("doc_id", "text"))
+    by_rule = F.filter("spans", lambda s: s["kind"] != "key")
+    return found.select("doc_id", *_counted(by_rule, secret_scan.KINDS[:3]), F.sha2(_listed(by_rule), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
 
-    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's vocabulary departs from its language's other sources."""
+    return divergence.audit_sources(table(spark, source_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -181,7 +181,7 @@ def lookup_lead_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_clean_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activities.page_rows(_activities(spark, source_dir), ["activity_id"],
+    return activities.page_rows(clean_activities(spark, source_dir), ["activity_id"],
                                 PAGE_OFFSET, PAGE_SIZE)
 
 
@@ -350,6 +350,14 @@ def stream_program_window_counts(spark: SparkSession, source_dir: str) -> DataFr
     return emitted_window_counts(spark, table)
 
 
+def stream_daily_program_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each program's busiest 4-hour window per day, written when the day is complete."""
+    from cadence.streaming.jobs import start_daily_program_peaks
+    table, checkpoint = _stream_dirs(spark, "daily-peak-stream")
+    run_to_end(start_daily_program_peaks(_feed(spark, source_dir, "activity_log"), table, checkpoint))
+    return spark.read.schema("day date, program_id long, peak_activities long").parquet(table)
+
+
 def _run_activity_model(spark: SparkSession, source_dir: str, job: str, files_per_batch: int | None = None):
     from cadence.plans.incremental import ActivityModel
     from cadence.streaming.jobs import start_enriched_activities, tagged_union

@@ -14,6 +14,7 @@ from cadence.operators.quality import check_unique
 
 CLEAN_ACTIVITY_COLUMNS = ("activity_id", "lead_id", "activity_type", "primary_attribute_value",
                           "activity_ts", "metadata", "_seq")
+PAGE_RANGES = 1024
 IMAGE_COLUMNS = ("lead_id", "activity_type", "primary_attribute_value", "activity_ts", "metadata")
 
 
@@ -72,13 +73,35 @@ def activity_change_feed(raw: DataFrame, segments: int | None = None) -> DataFra
     return signed_changes(versions, ["activity_id"], "_seq", list(IMAGE_COLUMNS), segments)
 
 
-def page_rows(df: DataFrame, order: Sequence[str], offset: int, size: int) -> DataFrame:
-    """Rows ``offset+1 .. offset+size`` of ``df`` in ``order`` with their 1-based
-    ``position``.  Planned as a distributed top-(offset+size), so only that many
-    rows ever meet in one task."""
-    head = df.orderBy(*order).limit(offset + size)
-    pos = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return head.select(pos.alias("position"), *df.columns).filter(F.col("position") > offset)
+def page_rows(df: DataFrame, order: Sequence[str], offset: int, size: int, sort_at_most: int = 1_000_000) -> DataFrame:
+    """Rows ``offset+1 .. offset+size`` of ``df`` in ``order`` with their 1-based ``position``.
+
+    ``order`` starts with a whole-number column without nulls.  Rows are counted per range
+    of it, and the ranges that hold the page are counted again in finer ones, until at most
+    ``sort_at_most`` rows (or twice the page, or one value) are left.  Only these are sorted, so a
+    page far down costs no more than the first.  Each pass reads ``df`` again: give a stored
+    table."""
+    key, part, before = F.col(order[0]), df, 0
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    while low is not None:
+        width = max(1, -(-(high - low + 1) // PAGE_RANGES))
+        number = F.floor((key - low) / width)
+        held, left = [], 0
+        for row in sorted(part.groupBy(number.alias("range")).count().collect()):
+            if before + row["count"] <= offset and not held:
+                before += row["count"]
+            elif not held or before + left < offset + size:
+                held.append(row["range"])
+                left += row["count"]
+        if not held:                                     # the table ends before the page
+            return df.limit(0).select(F.lit(0).cast("bigint").alias("position"), *df.columns)
+        wider = (low, high)
+        low, high = low + held[0] * width, min(high, low + (held[-1] + 1) * width - 1)
+        part = df.where(key.between(low, high))
+        if left <= max(sort_at_most, 2 * size) or (low, high) == wider:
+            break
+    position = (F.row_number().over(Window.orderBy(*order)) + before).cast("bigint")
+    return part.select(position.alias("position"), *df.columns).where(F.col("position").between(offset + 1, offset + size))
 
 
 def lead_engagement_windows(flagged: DataFrame, size: str = "4 hours") -> DataFrame:

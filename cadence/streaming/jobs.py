@@ -19,6 +19,7 @@ from cadence.plans.incremental import ActivityModel
 from cadence.plans.programs import PROGRAM_COLUMNS, program_versions
 from cadence.sources.records import decode_activity_records
 from cadence.sources.store import BatchStore, write_table
+from cadence.streaming.windows import daily_peaks
 
 DELAY = "5 seconds"
 WINDOW = "4 hours"
@@ -177,7 +178,9 @@ def start_program_window_counts(stream: DataFrame, location: str, checkpoint: st
         spark.createDataFrame([(bid, new_max, open_end)],
                               "batch_id long, max_ts timestamp, open_end timestamp").write.mode(
             "overwrite").parquet(f"{root}/progress/batch_id={bid}")
-        if new_max is None:
+        if new_max is None:                       # no row so far has a time; nothing can close
+            write_table(on_time.groupBy("window_start", "window_end", "program_id").agg(
+                F.count_distinct("activity_id").alias("nb_activities")), f"{root}/emitted/batch_id={bid}")
             return
         low = F.lit(before).cast("timestamp") - interval if before is not None else None
         high = F.lit(new_max).cast("timestamp") - interval
@@ -202,6 +205,31 @@ def emitted_window_counts(spark: SparkSession, location: str) -> DataFrame:
         "window_start", "window_end", "program_id", "nb_activities")
 
 
+def start_daily_program_peaks(stream: DataFrame, location: str, checkpoint: str, size: str = WINDOW,
+                              delay: str = DELAY) -> StreamingQuery:
+    """Append each program's busiest window of a day to the table at ``location``, once
+    the watermark has passed the day.  Open windows are Spark's own state, so a restart
+    goes on where the checkpoint ends."""
+    peaks = daily_peaks(stream.withColumn("program_id", program_ref()), "timestamp", size, ["program_id"], "activity_id",
+                        valid_activity() & F.col("program_id").isNotNull(), delay)
+    return (peaks.writeStream.format("parquet").option("path", location).option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start())
+
+
+def start_lookup_leads(stream: DataFrame, leads: BatchStore, location: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append arriving activities with their lead as the stored table has it then.
+
+    The lead table is read anew for every micro-batch, so changes merged into it between
+    batches are seen from then on and rows written earlier stay as they are."""
+    def handle(df: DataFrame, bid: int) -> None:
+        arrived = distinct_arrivals(df).where(valid_activity()).select(
+            "_seq", "_rowtime", "activity_id", "lead_id", F.col("timestamp").alias("activity_ts"))
+        known = stored.clean_lead_table(leads).select(
+            F.col("m_id").alias("lead_id"), F.col("email").alias("lead_email"), F.col("status").alias("lead_status"), "lead_score")
+        arrived.join(known, "lead_id", "left").write.mode("overwrite").parquet(f"{location}/batch_id={bid}")
+    return _start(stream, handle, checkpoint, **trigger)
+
+
 # -- enrichment over three updating inputs ---------------------------------------------
 
 def tagged_union(activities: DataFrame, leads: DataFrame, programs: DataFrame) -> DataFrame:

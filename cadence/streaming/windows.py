@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,17 @@ def watermarked_distinct_counts(stream: DataFrame, ts: str, size: str, keys: Seq
     counts = per_id.groupBy("window", *keys).agg(F.count(F.lit(1)).alias(out))
     return counts.select(F.col("window.start").alias("window_start"),
                          F.col("window.end").alias("window_end"), *keys, out)
+
+
+def daily_peaks(stream: DataFrame, ts: str, size: str, keys: Sequence[str], id_col: str, counted: Column,
+                delay: str = "5 seconds", out: str = "peak_activities") -> DataFrame:
+    """Per UTC day and ``keys``, the most distinct ``id_col`` that one window of ``size``
+    saw, emitted once when the watermark passes the end of the day.
+
+    Only rows with ``counted`` are counted, but all rows move the watermark."""
+    # Naming the event time keeps the filter above the watermark, which sees every row.
+    timed = with_event_time(stream, ts, delay).where(F.when(F.col(ts).isNotNull(), counted))
+    per_id = timed.groupBy(F.window(ts, size).alias("window"), *keys, id_col).agg(F.count(F.lit(1)).alias("__n"))
+    counts = per_id.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("__count"))
+    days = counts.groupBy(F.window(F.window_time("window"), "1 day").alias("day"), *keys).agg(F.max("__count").alias(out))
+    return days.select(F.to_date("day.start").alias("day"), *keys, out)

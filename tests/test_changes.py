@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence import jobs
 from cadence.operators.intervals import as_of_join, with_next_time
-from cadence.plans import attribution
+from cadence.plans import activities, attribution
 from cadence.plans.dimension import DIMENSION_COLUMNS
 from cadence.plans.incremental import ActivityModel
 from cadence.tables import ACTIVITY_LOG, LEAD_CHANGES, PROGRAM_FEED, read_raw
@@ -34,7 +34,7 @@ def program(program_id, seq, name):
     return (json.dumps({"program_id": program_id, "name": name, "channel": "Email", "status": "Active", "workspace": "W"}), seq, at(seq))
 
 
-def activity(activity_id, lead_id, program_id, seq):
+def activity_row(activity_id, lead_id, program_id, seq):
     return (activity_id, lead_id, "Open Email", "a", at(0), {"program_id": str(program_id)}, seq, at(seq))
 
 
@@ -43,10 +43,10 @@ def small_model(spark, tmp_path_factory):
     """Four batches: two activities, a rename, a change that came too late, a move."""
     model = ActivityModel(spark, str(tmp_path_factory.mktemp("model")))
     batches = [
-        ([activity(1, 10, 7, 1), activity(2, 11, 7, 2)], [lead(10, 1, 500)], [program(7, 1, "Spring"), program(8, 2, "Fall")]),
+        ([activity_row(1, 10, 7, 1), activity_row(2, 11, 7, 2)], [lead(10, 1, 500)], [program(7, 1, "Spring"), program(8, 2, "Fall")]),
         ([], [], [program(7, 3, "Spring 2")]),
         ([], [lead(10, 2, 400, email="old@example.com")], []),           # older than what is stored
-        ([activity(2, 11, 8, 3)], [], []),
+        ([activity_row(2, 11, 8, 3)], [], []),
     ]
     for number, (acts, leads, programs) in enumerate(batches):
         rows = [spark.createDataFrame(r, s) for r, s in ((acts, ACTIVITY_LOG), (leads, LEAD_CHANGES), (programs, PROGRAM_FEED))]
@@ -154,3 +154,13 @@ def test_audience_counts_a_lead_once_in_the_total(spark):
                    (2, "EMEA", ""): (1, 1), (2, "EMEA", None): (1, 1), (2, "", ""): (1, 2), (2, "", None): (1, 2), (2, None, None): (2, 3),
                    (None, None, None): (2, 5)}
     assert attribution.program_audience(dimension.limit(0), leads).count() == 0
+
+
+@pytest.mark.parametrize("offset,size", [(0, 3), (498, 5), (990, 30), (2000, 5), (700, 1), (0, 1000)])
+def test_deep_pages_sort_only_their_range(spark, offset, size):
+    pick = random.Random(1)
+    keys = sorted(pick.sample(range(-10 ** 12, 10 ** 12), 400) + [7] * 200 + list(range(5000, 5400)))
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long")
+    got = activities.page_rows(df, ["k", "i"], offset, size, sort_at_most=20).collect()
+    assert [tuple(r) for r in got] == [(p + 1, keys[p], p) for p in range(offset, min(offset + size, len(keys)))]
+    assert activities.page_rows(df.limit(0), ["k"], offset, size).count() == 0

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result for a split of the input into several
 micro-batches, and survive a restart from their checkpoint."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from cadence.plans import audit, stored
 from cadence.plans.incremental import ActivityModel
 from cadence.streaming import jobs as streaming
 from cadence.streaming.sources import read_feed_stream
-from cadence.tables import read_raw
+from cadence.tables import ACTIVITY_LOG, LEAD_CHANGES, read_raw
 
 
 def as_text(df):
@@ -124,3 +125,38 @@ def test_feed_as_file_and_as_folder(spark, sf_small, tmp_path):
     want = jobs.clean_activities(spark, sf_small).count()
     assert jobs.stream_clean_activities(spark, str(tmp_path)).count() == want
     assert jobs.stream_clean_activities(spark, sf_small).count() == want
+
+
+def test_daily_peaks_are_written_once_when_the_day_is_over(spark, work):
+    """Made-up activities over three days; the third day stays open."""
+    def rows(seqs):
+        return [(i, 1, "Open Email", "a", dt.datetime(2025, 3, day, hour), {"program_id": "7"}, i, None) for i, (day, hour) in seqs]
+    arrivals = list(enumerate([(1, 1), (1, 2), (1, 9), (2, 5), (2, 6), (2, 6), (3, 1)]))
+    landing, table, checkpoint = (os.path.join(work, n) for n in ("landing", "table", "checkpoint"))
+    seen = []
+    for part in (arrivals[:4], arrivals[3:5], arrivals[5:]):                 # the fourth arrives twice
+        spark.createDataFrame(rows(part), ACTIVITY_LOG).coalesce(1).write.mode("append").parquet(landing)
+        streaming.run_to_end(streaming.start_daily_program_peaks(stream(spark, landing, "activity_log"), table, checkpoint))
+        seen.append({(r.day.day, r.program_id, r.peak_activities) for r in spark.read.schema(
+            "day date, program_id long, peak_activities long").parquet(table).collect()})
+    assert seen == [{(1, 7, 2)}, {(1, 7, 2)}, {(1, 7, 2), (2, 7, 3)}]
+
+
+def test_stream_sees_the_lead_table_as_it_is_then(spark, work):
+    """Made-up lead whose status changes between two arrivals."""
+    leads = stored.lead_state_store(spark, os.path.join(work, "leads"))
+    landing, out, checkpoint = (os.path.join(work, n) for n in ("landing", "out", "checkpoint"))
+    for k, status in enumerate(["Known", "MQL"]):
+        image = f'{{"m_id": 5, "email": "a@b.c", "lead_score": 1, "status": "{status}"}}'
+        stored.merge_lead_batch(leads, spark.createDataFrame([("5", None, image, "u", k, k)], LEAD_CHANGES), k)
+        arrived = [(10 * k + i, lead, "Open Email", "a", dt.datetime(2025, 3, 1), None, 10 * k + i, None) for i, lead in enumerate([5, 6])]
+        spark.createDataFrame(arrived, ACTIVITY_LOG).coalesce(1).write.mode("append").parquet(landing)
+        streaming.run_to_end(streaming.start_lookup_leads(stream(spark, landing, "activity_log"), leads, out, checkpoint))
+    got = {r.activity_id: r.lead_status for r in spark.read.parquet(out).collect()}
+    assert got == {0: "Known", 1: None, 10: "MQL", 11: None}
+
+
+def test_window_counts_of_an_empty_feed(spark, work):
+    feed = os.path.join(work, "activity_log.parquet")
+    spark.createDataFrame([], ACTIVITY_LOG).write.parquet(feed)
+    assert jobs.stream_program_window_counts(spark, work).count() == 0

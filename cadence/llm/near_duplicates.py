@@ -22,7 +22,7 @@ from cadence.llm.storage import stored
 
 HALVES = 8
 ROWS = 2
-NEIGHBOURS = 24
+BLOCK = 2000                   # texts of a shingle that one task compares with all others
 BINS = 512                     # bits of the sketch that tells hopeless candidates
 EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(55)
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 2 * HALVES * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,29 +101,43 @@ def _listed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                                               pa.array(np.concatenate(sets).view(np.int64))], ["id", "n", "shingle"])
 
 
-def _rare_pairs(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+def _rare_pairs(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """All pairs of different components that can be similar enough, by their rarest shingles.
 
     With every text's shingles in one order, the rarest first, similar texts share one
-    before either has too few left. A shingle's largest component is not paired with itself.
+    before either has too few left. A shingle's largest component is not paired with itself,
+    and a pair has to pass the test of the sketches in ``members`` to leave the join. Where
+    a shingle has many texts outside its largest component, these are dealt into blocks.
     """
     listed = texts.select("id", "text").mapInArrow(lambda it: _listed(it, size), "id long, n long, shingle long")
     counts = listed.groupBy("shingle").agg(F.count("*").alias("texts"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
     rare = (listed.join(counts.hint("merge"), "shingle").withColumn("left", F.col("n") - place + 1)
             .where(f"texts > 1 and 100 * left >= {percent} * n"))
-    rare = stored(rare.select("shingle", "id", "n", "left").join(groups, "id"), "rare-shingles")
+    rare = stored(rare.select("shingle", "id", "n", "left").join(members, "id"), "rare-shingles")
     largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy("shingle")
-               .agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.count("*").alias("components"))
-               .where("components > 1").drop("components"))
+               .agg(F.max(F.struct("texts", "component")).alias("largest"), F.sum("texts").alias("texts"), F.count("*").alias("components"))
+               .where("components > 1").select("shingle", "largest.component", "texts", "largest.texts"))
+    largest = largest.toDF("shingle", "largest", "texts", "alike").select(
+        "shingle", "largest", F.ceil((F.col("texts") - F.col("alike")) / BLOCK).alias("blocks"))
     rare = stored(rare.join(largest.hint("merge"), "shingle"), "rare-shingles")
-    one, other = rare.where("component <> largest").alias("one"), rare.alias("other")
+    one = rare.where("component <> largest").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).alias("one")
+    other = rare.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("other")
     return one.join(other.hint("merge"), F.expr(
-        "one.shingle = other.shingle and one.component <> other.component and (other.component = other.largest or one.id < other.id) "
-        f"and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n + other.n)")).select(
+        "one.shingle = other.shingle and one.block = other.block and one.component <> other.component "
+        "and (other.component = other.largest or one.id < other.id) "
+        f"and {100 + percent} * least(one.left, other.left) >= {percent} * (one.n + other.n) and {_alike('one.', 'other.', percent)}")).select(
         F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
 
 
+def _alike(one: str, other: str, percent: int) -> str:
+    """Whether two sketches can belong to similar texts: at a similarity of 0.8 a tenth of
+    the filled bits differ, and the root leaves four standard deviations."""
+    filled = f"greatest({one}sketch[{BINS // 64}], {other}sketch[{BINS // 64}])"
+    return (" + ".join(f"bit_count({one}sketch[{i}] ^ {other}sketch[{i}])" for i in range(BINS // 64))
+            + f" <= {(100 - percent) / 200} * 1.05 * {filled} + 1.05 * sqrt({filled}) + 1")
+
+
 def _parted(members: DataFrame) -> DataFrame:
     """Members of buckets that hold several components; merging never parts a bucket again."""
     bucket = Window.partitionBy("bucket")
@@ -146,11 +160,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts with equal sets form one class, and only a class's smallest id goes on.
     In each table's bucket the member that meets most others is the hub, and all are
-    compared with it. Members that this leaves in different components are compared
-    with the next ``NEIGHBOURS`` members, which covers buckets of up to NEIGHBOURS + 1
-    members; pairs whose sketches differ too much are not looked at in full. Where
-    larger buckets still hold several components, an exact join on the members'
-    rarest shingles finds all links that are left.
+    compared with it. Where this leaves a bucket in several components, an exact join on
+    its members' rarest shingles finds all links between them. Pairs whose sketches differ
+    too much are not looked at in full.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(rows.mapInArrow(lambda it: _profiles(it, shingle_words),
@@ -181,25 +193,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            .select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))).toDF("component", "merged")
         return stored(groups.join(named, "component", "left").select("id", F.coalesce("merged", "component").alias("component")), "components")
 
-    # at a similarity of 0.8 a tenth of the filled bits differ; the root leaves four standard deviations
-    filled = f"greatest(sketch[{BINS // 64}], {{0}}sketch[{BINS // 64}])"
-    alike = (" + ".join(f"bit_count(sketch[{i}] ^ {{0}}sketch[{i}])" for i in range(BINS // 64))
-             + f" <= {(100 - percent) / 200} * 1.05 * {filled} + 1.05 * sqrt({filled}) + 1")
     hubs = met.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch"), F.struct("rank", "id")).alias("hub"))
-    links = confirmed(met.join(hubs, "bucket").where("id <> hub.id and " + alike.format("hub."))
+    links = confirmed(met.join(hubs, "bucket").where("id <> hub.id and " + _alike("", "hub.", percent))
                       .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), texts)
     groups = stored(ranked.select("id").join(components(links), "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")), "components")
-    named = stored(_parted(met.join(groups, "id")), "bucket-members")
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id")
-    following = F.array(*[F.lead(F.struct("id", "component", "sketch"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    pairs = named.withColumn("following", following).select("id", "component", F.explode(F.expr(
-        f"filter(following, x -> x.component <> component and {alike.format('x.')})")).alias("other"))
-    groups = merged(groups, confirmed(pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct(), texts))
-    large = _parted(named.where(f"members > {NEIGHBOURS + 1}").drop("component").join(groups, "id"))
-    texts = stored(texts.join(large.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    if not texts.isEmpty():
-        groups = merged(groups, confirmed(_rare_pairs(texts, groups, shingle_words, percent), texts))
+    apart = stored(_parted(met.join(groups, "id")).select("id", "component", "sketch").distinct(), "apart")
+    if not apart.isEmpty():
+        left = texts.join(apart.select("id").hint("merge"), "id", "left_semi")
+        groups = merged(groups, confirmed(_rare_pairs(left, apart, shingle_words, percent), texts))
     named = stored(classes.join(groups, "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component_id")), "class-components")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

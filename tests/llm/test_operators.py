@@ -63,9 +63,8 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found[None].kept and found[None].component_id is None
 
 
-def test_near_duplicates_in_large_buckets(spark, monkeypatch):
+def test_near_duplicates_in_large_buckets(spark):
     """Pages of one template, of which only pairs are similar enough."""
-    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 1)
     rows = [(i, f"{prose(1, 170)} {prose(1000 + i // 2, 4)} {prose(2000 + i, 20)}") for i in range(300)]
     found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert {i: r.component_id for i, r in found.items()} == {i: i - i % 2 for i in range(300)}

@@ -1,7 +1,9 @@
 """Prepare a corpus in five stages, each over all that the one before it kept.
 
 ``run(spark, source_dir)`` reads ``documents.parquet`` and ``benchmark.parquet`` there.
-Stages return the columns of documents, and the last one adds ``copy``.
+Stages return the columns of documents, and the last one adds ``copy``.  Rows without text
+go in the first stage; rows without an id or a source stay.  Of rows that repeat exactly,
+one stays.  An empty table passes through, and further columns are carried along.
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ from cadence.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or letters."""
+    """Drop documents whose language cannot be told, those without text or letters, and
+    name the language of those that had none."""
     found = language.identify_languages(docs, language.learn_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    told = found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ All texts, addresses and numbers here are made up for the tests."""
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -157,11 +158,38 @@ def test_leaks(spark):
     held = {i: f"{prose(i, 50)} {items[i][1].upper() if i % 2 else items[i][1]} {prose(70 + i, 30)}" for i in range(20)}
     rows = [*held.items(), (100, None), (101, ""), (102, LONG), (103, " ".join(items[3][1].split()[:12])), (104, "too short"), (1, held[1])]
     found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(20)), (104, 50)]
     empty = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), empty).count() == 0
 
 
+def test_leaks_equal_trying_all_windows(spark):
+    """Items and documents share a phrase; some documents hold an item, whole or edited."""
+    phrase, pick = "which of the following statements is correct about", random.Random(8)
+    items = {i: f"{phrase} {prose(500 + i, 12)}" for i in range(30)} | {40: "two words", 41: "two words", 42: "lone"}
+    docs = {100 + i: f"{prose(i, 20)} {phrase} {prose(700 + i, 20)}" for i in range(30)} | {200: "here stand two words", 201: "two other words", 202: "Lone", 203: ""}
+    for i in range(30):
+        copy = items[i].split()
+        for _ in range(i % 4):
+            copy[pick.randrange(len(copy))] = "edit"
+        docs[i] = f"{prose(i, 9)} {' '.join(copy)} {prose(800 + i, 9)}"
+
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+    want = {}
+    for item, text in items.items():
+        whole, n = shingles(text.lower().split()), len(text.split())
+        for doc, held in docs.items():
+            words = held.lower().split()
+            best = max((sum((whole & own).values()) / sum((whole | own).values()) for i in range(len(words)) for own in [shingles(words[i:i + n])]), default=0)
+            if best >= 0.8:
+                want[doc, item] = pytest.approx(best)
+    found = decontamination.find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == want
+
+
 def test_leaks_compare_only_items_that_share_words(spark, monkeypatch):
     """With every limit open, what is compared is what is returned."""
     monkeypatch.setattr(decontamination, "RADIUS", 64)

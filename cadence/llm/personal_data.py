@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -39,24 +40,37 @@ LABELERS = ("form", "gazetteer", "context")
 SPAN = "array<struct<start:int,end:int,rank:int,strict:boolean,votes:string,shape:string>>"
 ROUNDS = 50
 MARKS = "\x01\x02"
+PART = 1000
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], step: int = 1) -> Column:
+    """Each value combined with all before it (``step`` -1: all after it), in as many passes
+    as the list's length has bits. Beyond the list's ends ``combine`` gets null."""
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(values))))
+    return F.aggregate(passes, values, lambda done, k: F.transform(
+        done, lambda x, i: combine(x, F.get(done, i - step * F.call_function("shiftleft", F.lit(1), k)))))
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """``start, end, value, before`` of all matches; offsets count code points."""
     parts = F.split(F.regexp_replace(text, pattern, "\x01$0\x02"), f"[{MARKS}]", -1)
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
-    def add(state: Column, i: Column, p: Column) -> Column:
-        start = state["at"] + F.length(F.get(p, i * 2))
-        end = start + F.length(F.get(p, i * 2 + 1))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(p, i * 2 + 1).alias("value"),
-                        F.lower(F.substring(F.get(p, i * 2), -30, 30)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def spans(parts: Column, ends: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda i: F.struct(
+            F.get(ends, i - 1).alias("start"), F.get(ends, i).alias("end"), F.get(parts, i).alias("value"),
+            F.lower(F.substring(F.get(parts, i - 1), -30, 30)).alias("before")))
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    # the one-element list names the parts, so that they are computed once
-    return F.get(F.transform(F.array(parts), lambda p: F.when(F.size(p) < 2, none).otherwise(
-        F.aggregate(F.sequence(F.lit(0), F.greatest(F.expr("0"), F.floor(F.size(p) / 2).cast("int") - 1)),
-                    F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda s, i: add(s, i, p), lambda s: s["spans"]))), F.lit(0))
+    def added(one: Column, other: Column) -> Column:
+        return one + F.coalesce(other, F.lit(0))
+
+    return named(parts, lambda p: F.when(F.size(p) < 3, none).otherwise(
+        named(F.transform(p, F.length), lambda lengths: named(running(lengths, added), lambda ends: spans(p, ends)))))
 
 
 def digits(value: Column) -> Column:
@@ -117,10 +131,15 @@ def candidates(text: Column) -> Column:
         return F.struct(F.concat(*[spans(text, kind, True) for kind in KINDS]).alias("sure"),
                         F.concat(*[spans(text, kind, False) for kind in LOOSE]).alias("maybe"))
 
-    # one-element lists name what is used more than once, so that it is computed once
-    both = F.transform(F.array(clean), found)
-    return F.get(F.transform(both, lambda x: F.concat(x["sure"], F.filter(
-        x["maybe"], lambda m: ~F.exists(x["sure"], lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))), F.lit(0))
+    def apart(spans: Column) -> Column:
+        """Spans by start, without the loose ones that overlap a strict one."""
+        ends = running(F.transform(spans, lambda s: F.when(s["strict"], s["end"])), F.greatest)
+        starts = running(F.transform(spans, lambda s: F.when(s["strict"], s["start"])), F.least, -1)
+        return named(F.struct(ends.alias("ends"), starts.alias("starts")), lambda x: F.filter(spans, lambda s, i: s["strict"] | ~(
+            F.coalesce(F.get(x["ends"], i) > s["start"], F.lit(False)) | F.coalesce(F.get(x["starts"], i) < s["end"], F.lit(False)))))
+
+    return named(clean, lambda text: named(found(text), lambda x: F.when(F.size(x["maybe"]) == 0, x["sure"]).otherwise(
+        named(F.array_sort(F.concat(x["sure"], x["maybe"])), apart))))
 
 
 def estimate(counts: list[Row]) -> dict[str, float]:
@@ -180,11 +199,20 @@ def find_personal_data(docs: DataFrame, odds: dict[str, float], text_col: str =
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first."""
-    def add(state: Column, s: Column) -> Column:
-        return F.when(s["start"] < state["at"], state).otherwise(F.struct(
-            F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]")).alias("done"),
-            s["end"].alias("at")))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), add,
-        lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))))
+    """The text with each span replaced by its kind in brackets; spans that overlap are
+    replaced together by the kind of the first."""
+    def piece(parts: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PART).cast("int")
+        near = F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start % PART + 1, end - start)
+
+    def replaced(x: Column) -> Column:
+        def shown(s: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(x["ends"], i - 1), F.lit(0))
+            return F.when(s["start"] >= before, F.concat(piece(x["parts"], before, s["start"]), F.lit("["), s["kind"], F.lit("]")))
+        return F.concat(F.array_join(F.transform(spans, shown), ""), piece(x["parts"], F.element_at(x["ends"], -1), F.length(text)))
+
+    # parts keep the way to a span short, however long the text is
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) == 0, text).otherwise(named(F.struct(parts.alias("parts"), ends.alias("ends")), replaced))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm import text as tx
+from cadence.llm.storage import unused
 
 SAMPLE_TEXTS = 60               # excerpts that a language is learned from, about
 EXCERPT_CHARS = 300
@@ -157,10 +158,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([[], *names]), pa.string()),
                                               pa.array(np.concatenate([[], *scores]))], ["lang_pred", "score"])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     if not model.languages:
         return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*kept, lettered.alias("_lettered"), judged(F.col(text_col)).alias("_judged")).select(
-        *kept, F.when(F.col("_lettered"), F.col("_judged.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("_lettered"), F.col("_judged.score")).otherwise(0.0).alias("score"))
+    lettered, found = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)), unused("found", docs)
+    told = docs.select(*kept, F.struct(lettered.alias("lettered"), judged(F.col(text_col)).alias("by_phrases")).alias(found))
+    return told.select(*kept, *[F.when(F.col(f"{found}.lettered"), F.col(f"{found}.by_phrases.{name}")).otherwise(F.lit(other)).alias(name)
+                                for name, other in (("lang_pred", UNDETERMINED), ("score", 0.0))])

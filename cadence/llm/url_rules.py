@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.storage import unused
+
 MAX_RULES = 1_000_000           # every task holds the index
 TOKEN = re.compile("[a-z0-9]+")
 
@@ -66,14 +68,19 @@ class RuleIndex:
         self.by_token: dict[str, list] = defaultdict(list)
         for rule in rules:
             tokens = sorted(rule.tokens(), key=lambda t: (counts.get(t, 0), t))
-            entry = ((rule.kind == "host", len(rule.text), rule.verdict == "block", rule.text),
-                     re.compile(rule.regex(), re.DOTALL), rule)
-            self.by_token[tokens[0] if tokens else ""].append(entry)
+            self.by_token[tokens[0] if tokens else ""].append(((rule.kind == "host", len(rule.text), rule.verdict == "block", rule.text), rule))
+        self.compiled: dict[UrlRule, re.Pattern] = {}
+
+    def fits(self, rule: UrlRule, subject: str) -> bool:
+        """Expressions are compiled when a URL first needs them."""
+        if rule not in self.compiled:
+            self.compiled[rule] = re.compile(rule.regex(), re.DOTALL)
+        return bool(self.compiled[rule].match(subject))
 
     def judge(self, host: str, path: str) -> UrlRule | None:
         subject = f".{host}{path}"
         held = {"", *TOKEN.findall(subject.lower())}
-        fits = [(rank, rule) for token in held for rank, regex, rule in self.by_token.get(token, ()) if regex.match(subject)]
+        fits = [(rank, rule) for token in held for rank, rule in self.by_token.get(token, ()) if self.fits(rule, subject)]
         return max(fits, key=lambda x: x[0])[1] if fits else None
 
 
@@ -90,6 +97,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], url_col: str = "url",
     if len(rules) > MAX_RULES:
         raise ValueError(f"{len(rules)} rules; every task holds all of them, so {MAX_RULES} is the limit")
     known = pages.sparkSession.createDataFrame([(t,) for t in sorted({t for r in rules for t in r.tokens()})], "token string")
+    known = F.broadcast(known)              # bounded by MAX_RULES; a frequent token stays where it is
     tokens = pages.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower(F.col(url_col)), F.lit("[a-z0-9]+"), F.lit(0)))).alias("token"))
     counts = dict(map(tuple, tokens.join(known, "token").groupBy("token").count().collect()))
@@ -107,6 +115,5 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], url_col: str = "url",
             yield pd.DataFrame(rows, columns=["host", "path", "rule", "pattern", "verdict"])
 
     results = ("host", "path", "rule", "pattern", "verdict")
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in results]
-    return pages.select(*kept, judged(F.col(url_col)).alias("_judged")).select(
-        *kept, *[F.col(f"_judged.{c}") for c in results])
+    kept, found = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in results], unused("found", pages)
+    return pages.select(*kept, judged(F.col(url_col)).alias(found)).select(*kept, *[F.col(f"{found}.{c}") for c in results])

@@ -25,6 +25,7 @@ from cadence.llm.storage import stored
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 400              # pages that the dictionary is trained on
+HASHES = 1 << 60
 SAMPLE_CHARS = 20_000           # of each of them
 FILE_BYTES = 256 << 20          # a file is closed beyond this size
 READ_BYTES = 64 << 10
@@ -37,12 +38,17 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def sampled_hashes(distinct: int) -> int:
+    """How many of HASHES values let about SAMPLE_PAGES of ``distinct`` pages through."""
+    return HASHES * SAMPLE_PAGES // max(distinct, SAMPLE_PAGES)
+
+
 def train_dictionary(pages: DataFrame, html_col: str = "html") -> bytes:
     """A dictionary from at most about SAMPLE_PAGES distinct pages chosen by hash;
     empty if there is too little text to train one."""
     texts = pages.where(F.length(html_col) > 0)
-    share = SAMPLE_PAGES / max(texts.count(), SAMPLE_PAGES)
-    chosen = texts.where(F.pmod(F.xxhash64(html_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    distinct = texts.agg(F.approx_count_distinct(F.xxhash64(html_col))).first()[0]
+    chosen = texts.where(F.pmod(F.xxhash64(html_col), F.lit(HASHES)) < sampled_hashes(distinct))
     samples = chosen.select(F.substring(html_col, 1, SAMPLE_CHARS).alias("t")).distinct().orderBy(F.xxhash64("t")).limit(2 * SAMPLE_PAGES)
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, [r.t.encode() for r in samples.collect()]).as_bytes()

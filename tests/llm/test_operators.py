@@ -73,7 +73,8 @@ def test_near_duplicates_in_large_buckets(spark):
 
 def test_languages(docs):
     model = language.learn_languages(docs.where("doc_id % 2 = 0"))
-    found = by_id(language.identify_languages(docs, model))
+    found = by_id(language.identify_languages(docs.selectExpr("*", "1 as found", "2 as _judged", "3 as _lettered"), model))
+    assert all(r._judged == 2 and r._lettered == 3 and r.found == 1 for r in found.values())
     assert all(found[i].lang_pred == "en" and found[100 + i].lang_pred == "fr" for i in range(1, 40, 2))
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (200, 201, 202, 203))
     assert all(0 <= r.score <= 1 for r in found.values())
@@ -153,6 +154,25 @@ def test_labelers_add_spans_and_mask(spark):
     assert sum(bool(found[100 + i].spans) for i in range(60)) == 0
 
 
+def test_personal_data_in_crowded_texts(spark):
+    """Thousands of spans in one text; some touch or overlap."""
+    pick = random.Random(6)
+    forms = ["a{0}@b.org", "10.0.{0}.7", "+49 30 55{0}1234", "call (0241) 555-1{0}", "x +1.2.3.{0}.99.5555", "prose é\U0001F600", "tel 030 555 12{0}"]
+    text = " ".join(pick.choice(forms).format(pick.randint(100, 255)) for _ in range(6000))
+    df = spark.createDataFrame([(1, text), (2, text[:300])], "doc_id long, text string")
+    found = personal_data.find_personal_data(df, personal_data.learn(df)).withColumn("masked", personal_data.masked(F.col("text"), F.col("spans")))
+    for r in found.collect():
+        want, at = [], 0
+        strict = [(s.start, s.end) for s in r.spans if s.strict]
+        for s in r.spans:
+            if s.start >= at:
+                want += [r.text[at:s.start], f"[{s.kind}]"]
+            at = max(at, s.end)
+            assert s.strict or not any(a < s.end and s.start < b for a, b in strict)
+        assert r.masked == "".join([*want, r.text[at:]]) and len(r.spans) > len(r.text) / 30
+        assert any(not s.strict for s in r.spans)
+
+
 def test_leaks(spark):
     items = [(i, prose(300 + i, 20 + i)) for i in range(20)] + [(50, "too short"), (51, None), (52, "")]
     held = {i: f"{prose(i, 50)} {items[i][1].upper() if i % 2 else items[i][1]} {prose(70 + i, 30)}" for i in range(20)}
@@ -218,6 +238,22 @@ def test_mix_reaches_targets(docs):
     assert all(r.taken <= 3 * r["size"] for r in rows)
 
 
+def test_mix_goes_on_past_long_documents(spark):
+    """Every source has a few documents as long as half of it."""
+    pick = random.Random(4)
+    rows = [(i, "w " * (700 if i % 50 < 6 else pick.randint(1, 40)), f"s{i % 6 // 2 if i % 50 < 6 else i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS.replace(" lang string,", "")).selectExpr("*", "1 as _key", "2 as _source", "3 as Size", "4 as found", "5 as need")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "_key", "_source", "found", "need", "size", "source_size", "target", "copies", "taken"]
+    found = mixed.collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in found if r.source == source]
+        gap, fewest = own[0].target - sum(r.taken for r in own), min(r.copies for r in own)
+        assert abs(gap) <= 350 and (gap <= 0.005 * own[0].target or not any(0 < r["size"] < 2 * gap for r in own if r.copies == fewest))
+    assert all(r.copies <= 3 and r["size"] == len(rows[r.doc_id][1].split()) for r in found)
+    assert sorted(map(tuple, mixing.mix_sources(docs.repartition(5)).collect())) == sorted(map(tuple, found))
+
+
 def test_targets_stop_at_repeats():
     assert mixing.share_targets([10, 100, 100], [5, 2, 1], 3) == pytest.approx([30, 120, 60])
     assert mixing.share_targets([0, 0], [5, 2], 3) == [0, 0] and mixing.share_targets([], [], 3) == []
@@ -257,6 +293,11 @@ def test_archives_keep_large_ids(spark, tmp_path):
         (big + 1, "revisit", big + 3), (big + 3, "response", None), (big + 5, "response", None), (None, "response", None)}
 
 
+def test_dictionary_sample_of_any_crawl():
+    for pages in (1, 400, 10 ** 6, 10 ** 9, 10 ** 12):
+        assert warc.sampled_hashes(pages) / warc.HASHES * pages == pytest.approx(min(pages, warc.SAMPLE_PAGES), rel=0.01)
+
+
 def test_broken_records_are_named():
     sound = warc.record(1, "http://a", b"text", None, "2025-01-01T00:00:00Z")
     assert "error" not in warc.parse(sound)
@@ -269,7 +310,7 @@ def test_url_rules_equal_trying_all(spark):
     rules = [url_rules.UrlRule("net/", "block"), url_rules.UrlRule("example.net/en/", "allow"), url_rules.UrlRule("example.com/de", "block"), *url_rules.PATTERNS]
     urls = ["http://a.example.NET/en/1?x#y", "http://example.net/de/", "https://xexample.net/en/", "http://net/", "http://net", "ftp://b.example.com/deal", "http://c.org/ads/1",
             "http://casino-win.example.org/", "no url", "", None, "http://", "http://a.example.com/DE/"]
-    found = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string").withColumn("host", F.lit(1)), rules).collect()
+    found = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string").selectExpr("*", "1 as host", "2 as found", "3 as _judged"), rules).collect()
     for r in found:
         host, path = url_rules.host_and_path(r.url)
         fits = [x for x in rules[:3] for h, _, p in [x.text.partition("/")] if (host == h or host.endswith("." + h)) and path.startswith("/" + p)]

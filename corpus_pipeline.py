@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, language, mixing, near_duplicates, personal_data
-from cadence.llm.storage import stored
+from cadence.llm.storage import stored, unused
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -23,28 +23,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of each row's own: ids may be null or repeat."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of each row's own, as ids may be null or repeat, and its name."""
+    key = unused("row_key", docs)
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id, null ids last."""
-    keyed = _keyed(docs)
-    found = stored(near_duplicates.near_duplicates(keyed, "row_key").where("not kept").select("row_key", "component_id"), "copies")
-    members = found.unionByName(found.select(F.col("component_id").alias("row_key"), "component_id").distinct())
-    members = stored(members.join(keyed.select("row_key", "doc_id"), "row_key"), "copies")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
-    copies = stored(members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key"), "copies")
-    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    found = stored(near_duplicates.near_duplicates(keyed, key).where("not kept").select(key, "component_id"), "copies")
+    members = found.unionByName(found.select(F.col("component_id").alias(key), "component_id").distinct())
+    members = stored(members.join(keyed.select(key, "doc_id"), key), "copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)).alias("first"))
+    copies = stored(members.join(first.select(f"first.{key}"), key, "left_anti").select(key), "copies")
+    return keyed.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
-    keyed = _keyed(docs)
-    leaks = stored(decontamination.find_leaks(keyed, benchmark, id_col="row_key").select("row_key").distinct(), "leaks")
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    leaks = stored(decontamination.find_leaks(keyed, benchmark, id_col=key).select(key).distinct(), "leaks")
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

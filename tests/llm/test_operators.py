@@ -342,7 +342,8 @@ def test_removing_stages_reach_rows_without_own_id(spark, tmp_path):
     spark.createDataFrame([(1, prose(50, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(5, prose(1)), (5, prose(1)), (3, prose(1)), (None, prose(1)), (None, prose(2)), (None, prose(2)), (7, prose(3)), (7, prose(3)), (8, None),
             (None, f"{prose(4)} {prose(50, 30)}"), (9, f"{prose(5)} {prose(50, 30)}")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*row, "own") for row in rows], "doc_id long, text string, row_key string")
+    rows = [(*row, "own") for row in rows]
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[i] for i in (2, 4, 6, 8, 9, 10)]))
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))

@@ -126,7 +126,9 @@ def top_programs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_top_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.monthly_top_series(monthly_program_activity(spark, source_dir))
+    """The months' rows are stored once, as the series read them several times."""
+    monthly = define_model(monthly_program_activity(spark, source_dir), "monthly_program_activity", "table", run_dir(spark, "monthly"))
+    return dashboard.monthly_top_series(monthly)
 
 
 def dashboard_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -439,3 +441,18 @@ def lead_first_touch_program(spark: SparkSession, source_dir: str) -> DataFrame:
 def program_roi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, cost and return on investment per program."""
     return attribution.program_roi(_raw(spark, source_dir, "program_bookings"), _programs(spark, source_dir))
+
+
+def program_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day from which each program's revenue covers its cost for good."""
+    return attribution.program_payback(_raw(spark, source_dir, "program_bookings"), _programs(spark, source_dir))
+
+
+def lead_stage_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves of leads from one status to the next, with the median time they take."""
+    return leads.lead_stage_moves(lead_history(spark, source_dir))
+
+
+def lead_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits: each lead's activities, split where the lead was inactive for half an hour."""
+    return activities.lead_sessions(_activities(spark, source_dir))

@@ -132,3 +132,21 @@ def histogram_arrays(series: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at("__l", F.lit(1))["months"], F.array().cast("array<string>"))
         .alias("histogram_months"),
         F.transform("__l", lambda x: x["s"]).alias("histogram_series"))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, width: int, out: str = "median") -> DataFrame:
+    """Exact median of the whole numbers in ``value`` per key, the mean of the middle two.
+
+    Counts per range of ``width`` numbers tell which ranges hold the middle; only their
+    numbers are counted one by one, so a frequent key is never gathered in one task.
+    Null values do not count, and a key without others gives no row."""
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("__value"), F.expr(f"`{value}` div {width}").alias("__range"))
+    ranges = rows.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    upto = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranges.withColumn("__upto", F.sum("__n").over(upto)).withColumn("__all", F.sum("__n").over(Window.partitionBy(*keys)))
+    middle = "__upto >= (__all + 1) div 2 and __upto - __n < __all div 2 + 1"
+    placed = placed.where(middle).select(*keys, "__range", "__all", (F.col("__upto") - F.col("__n")).alias("__before"))
+    values = rows.join(placed, [*keys, "__range"]).groupBy(*keys, "__range", "__value", "__all", "__before").agg(F.count(F.lit(1)).alias("__n"))
+    upto = Window.partitionBy(*keys, "__range").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumn("__upto", F.col("__before") + F.sum("__n").over(upto)).where(middle)
+    return values.groupBy(*keys).agg(((F.min("__value") + F.max("__value")) / 2).alias(out))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadence.operators.changelog import distinct_arrivals, latest_per_key, signed_changes
 from cadence.operators.cleaning import project_activities, valid_activity
 from cadence.operators.entities import HIGH_INTENT_TYPES, high_intent
+from cadence.operators.intervals import segment_of
 from cadence.operators.quality import check_unique
 
 CLEAN_ACTIVITY_COLUMNS = ("activity_id", "lead_id", "activity_type", "primary_attribute_value",
@@ -113,3 +114,21 @@ def lead_engagement_windows(flagged: DataFrame, size: str = "4 hours") -> DataFr
         F.count_if("is_high_intent").alias("nb_high_intent"))
     return grouped.select("lead_id", F.col("__w.start").alias("window_start"),
                           F.col("__w.end").alias("window_end"), "nb_activities", "nb_high_intent")
+
+
+def lead_sessions(activities: DataFrame, minutes: int = 30) -> DataFrame:
+    """Sessions of each lead: a new one begins where the lead was inactive for more than
+    ``minutes``.
+
+    Activities within one slot of ``minutes`` always share a session, so they are added up
+    first; what is ordered per lead grows with the time covered, not with its activities."""
+    lead, in_order = ["lead_id"], Window.partitionBy("lead_id").orderBy("slot")
+    slots = activities.groupBy(*lead, segment_of("activity_ts", minutes * 60).alias("slot")).agg(
+        F.min("activity_ts").alias("first"), F.max("activity_ts").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.count_if(high_intent(F.col("activity_type"))).alias("high"),
+        F.min_by("primary_attribute_value", F.struct("activity_ts", "activity_id")).alias("entry"))
+    begins = F.coalesce(F.col("first") > F.lag("last").over(in_order) + F.expr(f"INTERVAL {minutes} MINUTES"), F.lit(True))
+    numbered = slots.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
+    return numbered.groupBy(*lead, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("nb_activities"),
+        F.sum("high").alias("nb_high_intent"), F.min_by("entry", "first").alias("entry_asset")).drop("session")

@@ -91,3 +91,18 @@ def program_roi(bookings: DataFrame, programs: DataFrame) -> DataFrame:
     booked = programs.select("program_id", F.col("name").alias("program_name")).join(amounts, "program_id", "left").fillna(
         0, ["revenue_cents", "cost_cents"])
     return booked.withColumn("roi", roi(F.col("revenue_cents"), F.col("cost_cents")))
+
+
+def program_payback(bookings: DataFrame, programs: DataFrame) -> DataFrame:
+    """Booked revenue and cost of every booked program, and the first day from which its
+    balance is never negative again at a day's end (null if it ends negative)."""
+    booked = distinct_arrivals(bookings).where("program_id is not null").fillna(0, ["revenue_cents", "cost_cents"])
+    daily = booked.groupBy("program_id", F.to_date("_rowtime").alias("day")).agg(
+        F.sum("revenue_cents").alias("revenue_cents"), F.sum("cost_cents").alias("cost_cents"))
+    balance = F.sum(F.col("revenue_cents") - F.col("cost_cents")).over(Window.partitionBy("program_id").orderBy("day"))
+    lowest_later = F.min("balance").over(Window.partitionBy("program_id").orderBy(F.desc("day")))
+    days = daily.withColumn("balance", balance).withColumn("covered", lowest_later >= 0)
+    totals = days.groupBy("program_id").agg(F.sum("revenue_cents").alias("revenue_cents"), F.sum("cost_cents").alias("cost_cents"),
+                                            F.min(F.when(F.col("covered"), F.col("day"))).alias("payback_day"))
+    named = programs.select("program_id", F.col("name").alias("program_name"))
+    return totals.join(named, "program_id", "left").select("program_id", "program_name", "revenue_cents", "cost_cents", "payback_day")

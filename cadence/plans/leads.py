@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.changelog import distinct_arrivals, latest_per_key
 from cadence.operators.cleaning import lead_checks, unwrap_cdc, valid_lead
 from cadence.operators.entities import display_name
 from cadence.operators.intervals import as_of_join, with_next_time
+from cadence.operators.metrics import exact_median
 
 LEAD_COLUMNS = ("m_id", "email", "first_name", "last_name", "lead_score", "status",
                 "attributes", "created_at")
@@ -75,6 +76,23 @@ def lead_state_at_activity(activities: DataFrame, history: DataFrame) -> DataFra
                       ["lead_version_seq", "lead_status", "lead_score"], since="valid_from")
 
 
+def lead_stage_moves(history: DataFrame) -> DataFrame:
+    """How often leads move from one status to the next, how many leads do, and the
+    median hours between the beginnings of the two.
+
+    Valid versions in a row with the same status are one stage."""
+    in_order = Window.partitionBy("m_id").orderBy(F.asc_nulls_first("valid_from"))
+    versions = history.where("valid").select("m_id", "valid_from", "status", F.lag("status").over(in_order).alias("before"))
+    stages = versions.where("before is null or before <> status").select(
+        "m_id", F.col("status").alias("from_status"), F.lead("status").over(in_order).alias("to_status"),
+        (F.unix_millis(F.lead("valid_from").over(in_order)) - F.unix_millis("valid_from")).alias("millis"))
+    moves, kind = stages.where("to_status is not null"), ["from_status", "to_status"]
+    counts = moves.groupBy(*kind, "m_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*kind).agg(
+        F.sum("n").alias("nb_moves"), F.count(F.lit(1)).alias("nb_leads"))
+    return counts.join(exact_median(moves, kind, "millis", 3_600_000), kind, "left").select(
+        *kind, "nb_moves", "nb_leads", (F.col("median") / 3_600_000).alias("median_hours"))
+
+
 def lead_display_names(leads: DataFrame) -> DataFrame:
     return leads.select("m_id", display_name(F.col("first_name"), F.col("last_name"),
                                              F.col("email")).alias("display_name"))

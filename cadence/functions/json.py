@@ -8,8 +8,9 @@ value are cheap string expressions over that probe, which keeps generated code
 small even when many fields are read.
 
 A field is a *scalar* when it is a string, number or boolean; a missing field,
-JSON null, an object or an array reads as null.  Unparseable text (including
-truncated documents and objects with repeated names) parses to null.
+JSON null, an object or an array reads as null.  Unparseable text (truncated
+documents and documents with other text after them) parses to null.  Of repeated names
+the last counts, which the session setting in :mod:`cadence.session` allows.
 """
 
 from __future__ import annotations
@@ -22,10 +23,17 @@ from cadence.functions.numbers import parse_int_text
 # JSON text of a number whose value is an integer: "42", "-3", "400.0".
 _INTEGRAL_NUMBER = r"^(-?[0-9]+)(\.0+)?$"
 
+_END = "end of document"
+
 
 def parse_json(c: Column | str) -> Column:
-    """Parse JSON text into a variant; null for null or invalid text."""
-    return F.try_parse_json(c)
+    """Parse JSON text into a variant; null for null or invalid text.
+
+    The parser stops after the first document, so the text is read as the first of two
+    list entries: whatever follows it breaks the list."""
+    text = F.col(c) if isinstance(c, str) else c
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_field(v: Column, path: str) -> Column:
@@ -89,6 +97,14 @@ def scalar_of(p: Column) -> Column:
     return F.when(is_scalar(p), p["text"])
 
 
+def number_text(text: Column, name: str, p: Column) -> Column:
+    """The probed number of field ``name`` as it stands in the document ``text``: parsing
+    drops zeros, as in 1.50.  Null if the value is no number."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == p["raw"].try_cast("double"))
+    return F.when(p["raw"].rlike("^[-0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), p["text"]))
+
+
 def int_of(p: Column, accept_text: bool = True, type_name: str = "bigint") -> Column:
     """Integer value: a JSON number with an integer value, or (if
     ``accept_text``) a string holding integer text; null for anything else."""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.json import (int_of, is_scalar, parse_json, probed, scalar_of,
+from cadence.functions.json import (int_of, is_scalar, number_text, parse_json, probed, scalar_of,
                                     with_probes)
 from cadence.functions.time import parse_timestamp
 
@@ -139,7 +139,7 @@ def shred_payload(df: DataFrame, col: str = "payload",
     frame = with_probes(parsed, {f"__p_{f}": (F.col("__v"), f"$.{f}") for f in fields})
     keep = [c for c in df.columns if c not in fields and c != col]
     return frame.select(
-        *keep, *[scalar_of(probed(f"__p_{f}")).alias(f) for f in fields],
+        *keep, *[F.coalesce(number_text(F.col(col), f, probed(f"__p_{f}")), scalar_of(probed(f"__p_{f}"))).alias(f) for f in fields],
         F.col("__v").isNotNull().alias("parsed"),
         int_of(probed("__p_program_id")).alias("program_key"))
 

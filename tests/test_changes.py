@@ -5,6 +5,7 @@ import datetime as dt
 import itertools
 import json
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence import jobs
 from cadence.operators.intervals import as_of_join, with_next_time
+from cadence.operators.metrics import exact_median
 from cadence.plans import activities, attribution
 from cadence.plans.dimension import DIMENSION_COLUMNS
 from cadence.plans.incremental import ActivityModel
@@ -164,3 +166,21 @@ def test_deep_pages_sort_only_their_range(spark, offset, size):
     got = activities.page_rows(df, ["k", "i"], offset, size, sort_at_most=20).collect()
     assert [tuple(r) for r in got] == [(p + 1, keys[p], p) for p in range(offset, min(offset + size, len(keys)))]
     assert activities.page_rows(df.limit(0), ["k"], offset, size).count() == 0
+
+
+def test_exact_median_of_any_spread(spark):
+    pick = random.Random(2)
+    groups = {"one": [7], "two": [-5, 10 ** 12], "even": [pick.randrange(10 ** 6) for _ in range(400)], "odd": [pick.randrange(50) for _ in range(401)],
+              "same": [3] * 1000, "apart": [0] * 10 + [10 ** 9] * 10}
+    rows = [(k, v) for k, values in groups.items() for v in [*values, None]] + [("none", None)]
+    found = exact_median(spark.createDataFrame(rows, "k string, v long"), ["k"], "v", 1000)
+    assert {r.k: r.median for r in found.collect()} == {k: statistics.median(v) for k, v in groups.items()}
+
+
+def test_a_gap_of_exactly_the_limit_keeps_the_session(spark):
+    minutes = [0, 30, 60, 90.001, 91, 130]
+    rows = [(i, 1, "Open Email", f"asset {i}", T0 + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)] + [(9, 2, "Fill Out Form", "form", T0)]
+    rows.append((8, 1, "Fill Out Form", "tie", T0 + dt.timedelta(minutes=130)))
+    found = activities.lead_sessions(spark.createDataFrame(rows, "activity_id long, lead_id long, activity_type string, primary_attribute_value string, activity_ts timestamp"))
+    assert sorted((r.lead_id, r.session_start, r.nb_activities, r.nb_high_intent, r.entry_asset) for r in found.collect()) == [
+        (1, T0, 3, 0, "asset 0"), (1, T0 + dt.timedelta(minutes=90.001), 2, 0, "asset 3"), (1, T0 + dt.timedelta(minutes=130), 2, 1, "asset 5"), (2, T0, 1, 1, "form")]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.json import json_int, parse_json
 from cadence.functions.time import iso_to_timestamp
-from cadence.operators.cleaning import non_blank
+from cadence.operators.cleaning import non_blank, shred_payload
 from cadence.plans import activity_records, dimension
 from cadence.tables import ACTIVITY_LOG, KEYED_RECORDS
 
@@ -21,6 +21,17 @@ def test_integers_by_value(spark):
     assert read(spark, texts, lambda t: json_int(parse_json(t), "$.n")) == [1750000000000, 400, None, None, 7, None, None]
 
 
+def test_only_whole_documents_are_json(spark):
+    texts = ['{"n":1} junk', '{"n":1},{"n":2}', '{"n":1', "", None, '{"n":1}] [', ' {"n":1}\n', '{"n":2,"n":1}']
+    assert read(spark, texts, lambda t: json_int(parse_json(t), "$.n")) == [None] * 6 + [1, 1]
+
+
+def test_payload_numbers_keep_their_text(spark):
+    rows = [('{"program_id": 31005.0, "name": 1.50, "channel": "1.50", "status": {"name": 2.0}, "workspace": true}',), ('{"name": -7e2, "program_id": [1]}',)]
+    got = shred_payload(spark.createDataFrame(rows, "payload string")).select("program_id", "name", "channel", "status", "workspace", "program_key").collect()
+    assert [tuple(r) for r in got] == [("31005.0", "1.50", "1.50", None, "true", 31005), (None, "-7e2", None, None, None, None)]
+
+
 def test_white_space_is_blank(spark):
     assert read(spark, ["\t", " \n", "", None, "\ta"], non_blank) == [False, False, False, False, True]
 

@@ -9,7 +9,8 @@ its threshold are added to what the rules found; it never takes a rule's finding
 The network learns from findings labelled by what they are: those of the rules are
 secrets; numbers, addresses and names made of words are not.  Half of the examples have
 their surroundings blanked and half are in capitals, so that it also knows secrets that
-nothing announces and that no rule fits.
+nothing announces and that no rule fits.  It learns from all findings: tasks train on shares
+of four fifths of them and their weights are averaged, in rounds; the other fifth sets the threshold.
 
 Null text is empty text and holds nothing, repeated rows are searched like any other,
 and an empty table gives no rows.  Texts are searched whole; starts and ends count code
@@ -39,9 +40,11 @@ KEY = re.compile(rf"[A-Za-z0-9+/_.=-]{{{SHORTEST},}}")
 HARMLESS = re.compile(r"[0-9.=/+_-]+|[A-Za-z]*[0-9]{0,4}([/_.=+-]+[A-Za-z]*[0-9]{0,4})*")
 
 BEFORE, INSIDE, AFTER = 24, 40, 8  # characters the network sees around, in and after a candidate
-EXAMPLES = 4000                    # labelled findings it learns from at most, half of each label
 RECALL = 0.98                      # share of held-out secrets that the threshold must keep
-WIDTH, FILTERS, STEPS, BATCH = 5, 16, 600, 128
+WIDTH, FILTERS, BATCH = 5, 16, 128
+SHARE = 10_000                     # labelled findings that one task trains on, about
+ROUNDS, STEPS = 4, 150             # averages taken, and batches trained on before each at least
+UNIT = 2.0 ** -24                  # weights are averaged as whole multiples, so that their order is all the same
 SIGHT = BEFORE + INSIDE + AFTER
 SPAN = "kind string, start int, end int, sight string, secret boolean"
 
@@ -92,7 +95,7 @@ class Network:
     weights: np.ndarray            # (3 * FILTERS,)
     offset: float = 0.0
     scale: tuple[float, float] = (1.0, 0.0)
-    threshold: float = 1.0
+    threshold: float = 0.5
 
     def peaks(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each filter answers most in each of the three parts, and how much."""
@@ -116,22 +119,23 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _train(codes: np.ndarray, secret: np.ndarray) -> Network:
-    """Fit by Adam on random batches; then scale and set the threshold on a held-out fifth."""
+def _train(codes: np.ndarray, secret: np.ndarray, start: Network | None = None) -> Network:
+    """Fit by Adam on random batches that together hold every finding, going on from ``start``."""
     pick = np.random.default_rng(1)
-    held = np.arange(len(codes)) % 5 == 4
-    net = Network(pick.normal(0, 0.1, (WIDTH, 128, FILTERS)), np.zeros(FILTERS), pick.normal(0, 0.1, 3 * FILTERS))
-    known, labels = codes[~held], secret[~held].astype(float)
-    values = [net.filters, net.bias, net.weights, np.zeros(1)]
+    net = Network(*map(np.copy, (start.filters, start.bias, start.weights)), start.offset) if start else Network(
+        pick.normal(0, 0.1, (WIDTH, 128, FILTERS)), np.zeros(FILTERS), pick.normal(0, 0.1, 3 * FILTERS))
+    steps = max(STEPS, -(-len(codes) // BATCH))
+    order = np.concatenate([pick.permutation(len(codes)) for _ in range(-(-steps * BATCH // len(codes)))])
+    values = [net.filters, net.bias, net.weights, np.array([net.offset])]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
-    for step in range(1, STEPS + 1):
-        rows = pick.integers(0, len(known), BATCH)
-        seen = known[rows].copy()
+    for step in range(1, steps + 1):
+        rows = order[(step - 1) * BATCH:step * BATCH]
+        seen = codes[rows]
         seen[:BATCH // 2, :BEFORE] = 32
         seen[:BATCH // 2, -AFTER:] = 32
         seen[::2] -= 32 * ((seen[::2] >= 97) & (seen[::2] <= 122))
         where, peaks = net.peaks(seen)
-        error = (_logistic(peaks.reshape(BATCH, -1) @ net.weights + net.offset) - labels[rows]) / BATCH
+        error = (_logistic(peaks.reshape(BATCH, -1) @ net.weights + net.offset) - secret[rows]) / BATCH
         back = error[:, None, None] * net.weights.reshape(3, FILTERS) * (peaks > 0)
         slopes = [np.zeros_like(net.filters), back.sum((0, 1)), peaks.reshape(BATCH, -1).T @ error, error.sum(keepdims=True)]
         for k in range(WIDTH):
@@ -141,31 +145,74 @@ def _train(codes: np.ndarray, secret: np.ndarray) -> Network:
             v += 0.001 * (slope ** 2 - v)
             value -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
         net.offset = float(values[3][0])
-    raw, truth = net.raw(codes[held]), secret[held].astype(float)
+    return net
+
+
+def _calibrate(net: Network, raw: np.ndarray, secret: np.ndarray, count: np.ndarray) -> None:
+    """Set scale and threshold by held-out findings: ``count`` of them have the answer
+    ``raw``, which ascends.  Both labels weigh the same."""
+    share = count / np.where(secret, 2 * max(1, count[secret].sum()), 2 * max(1, count[~secret].sum()))
     slope, shift = 1.0, 0.0
     for _ in range(500):
-        error = _logistic(slope * raw + shift) - truth
-        slope, shift = slope - 0.05 * (error @ raw / len(raw) + 0.01 * (slope - 1)), shift - 0.05 * error.mean()
+        error = (_logistic(slope * raw + shift) - secret) * share
+        slope, shift = slope - 0.05 * (error @ raw + 0.01 * (slope - 1)), shift - 0.05 * error.sum()
     net.scale = (float(slope), float(shift))
     # Any threshold up to the score that keeps the recall will do; halfway down to the
     # next harmless finding leaves room on both sides.
     scores = _logistic(slope * raw + shift)
-    if truth.any():
-        highest = np.quantile(scores[truth > 0], 1 - RECALL, method="lower")
-        below = scores[(truth == 0) & (scores < highest)].max(initial=0)
+    if secret.any():
+        upto = count[secret].cumsum()
+        highest = scores[secret][np.searchsorted(upto, (upto[-1] - 1) * (1 - RECALL), side="right")]
+        below = scores[~secret & (scores < highest)].max(initial=0)
         net.threshold = max(0.5, float(highest + below) / 2)
-    return net
+
+
+def labelled_findings(candidates: DataFrame) -> DataFrame:
+    """What the network sees of every labelled finding, once, with a number to deal it by."""
+    findings = candidates.select(F.explode("candidates").alias("c")).select("c.sight", "c.secret").where("secret is not null")
+    return findings.distinct().withColumn("place", F.xxhash64("sight"))
+
+
+def deal(findings: DataFrame, counts: dict[bool, int]) -> DataFrame:
+    """All findings in shares of about ``SHARE`` rows.  Those of the rarer label are
+    repeated, so that both labels weigh the same."""
+    rarer = counts[True] < counts[False]
+    copies = F.when(F.col("secret") == rarer, max(counts.values()) // min(counts.values())).otherwise(1)
+    shares = -(-2 * max(counts.values()) // SHARE)
+    return findings.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).withColumn(
+        "share", F.pmod(F.xxhash64("place", "copy"), F.lit(shares)))
 
 
 def learn(candidates: DataFrame) -> Network | None:
-    """Train on at most ``EXAMPLES`` labelled findings, drawn evenly by a hash of what the
-    network sees.  None if the corpus lacks findings of one label."""
-    findings = candidates.select(F.explode("candidates").alias("c")).select("c.sight", "c.secret").where("secret is not null").distinct()
-    drawn = [findings.where(F.col("secret") == label).orderBy(F.xxhash64("sight"), "sight").limit(EXAMPLES // 2).toPandas() for label in (True, False)]
-    if min(map(len, drawn)) < 10:
+    """Train on all labelled findings.  None if the corpus lacks findings of one label."""
+    findings = stored(labelled_findings(candidates), "labelled-findings")
+    held = F.pmod("place", F.lit(5)) == 4
+    known = findings.where(~held)
+    counts = {False: 0, True: 0} | {r.secret: r["count"] for r in known.groupBy("secret").count().collect()}
+    if min(counts.values()) < 8:
         return None
-    examples = pd.concat(drawn).sample(frac=1, random_state=1)
-    return _train(_codes(examples["sight"].tolist()), examples["secret"].to_numpy(bool))
+    net = None
+
+    def fit(share: pd.DataFrame) -> pd.DataFrame:
+        share = share.sort_values(["place", "copy", "secret"])
+        fitted = _train(_codes(share["sight"].tolist()), share["secret"].to_numpy(bool), net)
+        values = np.concatenate([fitted.filters.ravel(), fitted.bias, fitted.weights, [fitted.offset]])
+        return pd.DataFrame({"units": [np.rint(values / UNIT).astype(np.int64)]})
+
+    for _ in range(ROUNDS):
+        fitted = deal(known, counts).groupBy("share").applyInPandas(fit, "units array<long>")
+        mean = fitted.select(F.posexplode("units").alias("at", "units")).groupBy("at").agg(F.avg("units").alias("mean"))
+        values = mean.toPandas().sort_values("at")["mean"].to_numpy() * UNIT
+        filters, bias, weights, offset = np.split(values, np.cumsum([WIDTH * 128 * FILTERS, FILTERS, 3 * FILTERS]))
+        net = Network(filters.reshape(WIDTH, 128, FILTERS), bias, weights, float(offset[0]))
+
+    @F.pandas_udf("double")
+    def answer(sights: pd.Series) -> pd.Series:
+        return pd.Series(net.raw(_codes(sights.tolist())).round(2))
+
+    answers = findings.where(held).groupBy(answer("sight").alias("raw"), "secret").count().toPandas().sort_values(["raw", "secret"])
+    _calibrate(net, answers["raw"].to_numpy(float), answers["secret"].to_numpy(bool), answers["count"].to_numpy(float))
+    return net
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:

@@ -157,3 +157,16 @@ def test_network_is_right_on_held_out_findings(secret_texts):
     cut = len(found) * 2 // 3
     net = secret_scan._train(secret_scan._codes(sights[:cut]), secret[:cut])
     assert ((net.scores(sights[cut:]) >= net.threshold) == secret[cut:]).mean() >= 0.95
+
+
+def test_network_learns_from_every_finding(spark, monkeypatch):
+    """More findings than one task trains on, made up; none is left out and both labels weigh the same."""
+    monkeypatch.setattr(secret_scan, "SHARE", 2000)
+    value = F.when(F.col("id") % 4 == 0, F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40)).otherwise(F.lpad((F.col("id") * 7919).cast("string"), 16, "3"))
+    sight = F.concat(F.lpad(F.lit("before "), secret_scan.BEFORE, " "), F.rpad(value, secret_scan.INSIDE, " "), F.rpad(F.lit(" after"), secret_scan.AFTER, " "))
+    seen = spark.range(9000).select(sight.alias("sight"), (F.col("id") % 4 == 0).alias("secret"))
+    candidates = seen.select(F.array(F.struct("sight", "secret")).alias("candidates"))
+    dealt = secret_scan.deal(secret_scan.labelled_findings(candidates), {True: 2250, False: 6750}).toPandas()
+    assert dealt["sight"].nunique() == 9000 and dealt["secret"].mean() == 0.5 and dealt["share"].nunique() == 7
+    net, rows = secret_scan.learn(candidates), seen.toPandas()
+    assert ((net.scores(rows["sight"].tolist()) >= net.threshold) == rows["secret"]).mean() >= 0.99

@@ -7,6 +7,9 @@ dimension row before and after the batch is built in one pass, and rows that dif
 are stored as signed changes: -1 takes the old row out, +1 brings the new one in.
 Summing signs per window and program moves the fact by the same amounts.
 
+Activity versions are signed in the same way, so that the activities of a changed lead
+or program are found without ranking all versions again.
+
 A batch reads only earlier batches and itself and replaces only its own folders,
 so running it again, after a failure, leaves the same rows.
 """
@@ -25,11 +28,30 @@ from cadence.plans.fact import FACT_COLUMNS, FACT_WINDOW
 from cadence.plans.leads import lead_versions
 from cadence.plans.programs import program_versions
 from cadence.sources.store import read_or_empty
-from cadence.tables import DIMENSION_CHANGES, FACT_CHANGES, RAW_SCHEMAS
+from cadence.tables import ACTIVITY_VERSIONS, DIMENSION_CHANGES, FACT_CHANGES, RAW_SCHEMAS
 
 ACTIVITY_COLUMNS = ("lead_id", "activity_type", "primary_attribute_value", "activity_ts", "program_id")
 
 
+def _named(df: DataFrame, key: str, batch: int) -> DataFrame:
+    """All versions of the keys that occur in this batch."""
+    return df.join(df.where(F.col("batch") == batch).select(key).distinct(), key, "left_semi")
+
+
+def _lead_states(df: DataFrame, batch: int) -> DataFrame:
+    return states_around(df, batch, ["m_id"], ["source_ts_ms", "_seq"], [*LEAD_COLUMNS, "valid"]).where("valid").drop("valid")
+
+
+def _program_states(df: DataFrame, batch: int) -> DataFrame:
+    return states_around(df, batch, ["program_id"], ["_rowtime", "_seq"], [*PROGRAM_COLUMNS])
+
+
+def _changed(states: DataFrame, key: str, name: str) -> DataFrame:
+    """Keys whose states before and with the batch differ."""
+    differing = net_changes(states, [c for c in states.columns if c != "sign"])
+    return differing.select(F.col(key).alias(name)).distinct()
+
+
 class ActivityModel:
     """Change tables of the dimension and the fact under one folder.
 
@@ -76,9 +98,11 @@ class ActivityModel:
         activities = project_activities(rows(activity_rows, "activity_log").where(valid_activity()))
         versions = lead_versions(rows(lead_rows, "lead_changes"))
         programs = program_versions(rows(program_rows, "program_feed")).where("reason is null")
-        self._write(activities.withColumn("program_id", program_ref()).drop("metadata"), "activities", batch)
+        self._write(activities.where("activity_id is not null").withColumn("program_id", program_ref()).drop("metadata"), "activities", batch)
         self._write(versions.where("m_id is not null"), "leads", batch)
         self._write(programs.drop("program_id").withColumnRenamed("program_key", "program_id"), "programs", batch)
+        self._write(self._revised_versions(batch), "activity_versions", batch)
+        self._write(self._changed_leads(batch), "changed_leads", batch)
         self._write(self._revised_dimension(batch), "dimension_changes", batch)
         self._write(self._revised_fact(batch), "fact_changes", batch)
 
@@ -104,32 +128,36 @@ class ActivityModel:
     def _write(self, df: DataFrame, name: str, batch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={int(batch)}")
 
+    def _stored(self, name: str, batch: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= batch)
+
+    def _versions(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/activity_versions", ACTIVITY_VERSIONS)
+
+    def _revised_versions(self, batch: int) -> DataFrame:
+        """For each activity that the batch names, the version held before it (sign -1,
+        ``since`` the batch that stored it) and the newest one from now on (sign 1)."""
+        arrived = self._stored("activities", batch).where(F.col("batch") == batch)
+        held = self._versions().where((F.col("batch") < batch) & (F.col("sign") == 1)).join(arrived.select("activity_id"), "activity_id", "left_semi")
+        columns = ["activity_id", "_seq", *ACTIVITY_COLUMNS, "batch"]
+        history = held.select(*columns).unionByName(arrived.select(*columns)).withColumn("since", F.col("batch")).withColumn("seq", F.col("_seq"))
+        return states_around(history, batch, ["activity_id"], ["_seq", "batch"], ["seq", *ACTIVITY_COLUMNS, "since"]).withColumnRenamed("seq", "_seq")
+
+    def _changed_leads(self, batch: int) -> DataFrame:
+        """Leads whose row differs from the one before the batch."""
+        return _changed(_lead_states(_named(self._stored("leads", batch), "m_id", batch), batch), "m_id", "lead_id")
+
     def _revised_dimension(self, batch: int) -> DataFrame:
-        activities, leads, programs = (self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= batch)
-                                       for name in ("activities", "leads", "programs"))
-
-        def named(df: DataFrame, key: str) -> DataFrame:
-            """All versions of the keys that occur in this batch."""
-            return df.join(df.where(F.col("batch") == batch).select(key).distinct(), key, "left_semi")
-
-        def lead_states(df: DataFrame) -> DataFrame:
-            return states_around(df, batch, ["m_id"], ["source_ts_ms", "_seq"], [*LEAD_COLUMNS, "valid"]).where("valid").drop("valid")
-
-        def program_states(df: DataFrame) -> DataFrame:
-            return states_around(df, batch, ["program_id"], ["_rowtime", "_seq"], [*PROGRAM_COLUMNS])
-
-        def changed(states: DataFrame, key: str, name: str) -> DataFrame:
-            differing = net_changes(states, [c for c in states.columns if c != "sign"])
-            return differing.select(F.col(key).alias(name)).distinct().withColumn(f"{name}_changed", F.lit(True))
-
-        lead_changed = changed(lead_states(named(leads, "m_id")), "m_id", "lead_id")
-        program_changed = changed(program_states(named(programs, "program_id")), "program_id", "program_id")
-        dependent = activities.select("activity_id", "lead_id", "program_id", (F.col("batch") == batch).alias("arrived")).join(
-            lead_changed, "lead_id", "left").join(program_changed, "program_id", "left").where(
-            "arrived or lead_id_changed or program_id_changed")
-        touched = activities.join(dependent.select("activity_id").distinct(), "activity_id", "left_semi")
-        states = states_around(touched, batch, ["activity_id"], ["_seq"], ACTIVITY_COLUMNS).where("program_id is not null")
-        joined = join_leads(join_programs(states, program_states(programs), by=["sign"]), lead_states(leads), by=["sign"])
+        leads, programs, versions = self._stored("leads", batch), self._stored("programs", batch), self._versions()
+        lead_changed = self._stored("changed_leads", batch).where(F.col("batch") == batch).select("lead_id", F.lit(True).alias("lead_changed"))
+        program_changed = _changed(_program_states(_named(programs, "program_id", batch), batch), "program_id", "program_id").withColumn("program_changed", F.lit(True))
+        dependent = versions.where((F.col("batch") < batch) & (F.col("sign") == 1)).join(lead_changed, "lead_id", "left").join(
+            program_changed, "program_id", "left").where("lead_changed or program_changed")
+        replaced = versions.where((F.col("batch") <= batch) & (F.col("sign") == -1)).select("activity_id", F.col("since").alias("batch"))
+        columns = ["activity_id", "sign", *ACTIVITY_COLUMNS]
+        unmoved = dependent.join(replaced, ["activity_id", "batch"], "left_anti").withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1))))
+        states = versions.where(F.col("batch") == batch).select(*columns).unionByName(unmoved.select(*columns)).where("program_id is not null")
+        joined = join_leads(join_programs(states, _program_states(programs, batch), by=["sign"]), _lead_states(leads, batch), by=["sign"])
         return net_changes(joined, DIMENSION_COLUMNS)
 
     def _revised_fact(self, batch: int) -> DataFrame:

@@ -62,7 +62,13 @@ CLEAN_PROGRAMS = _schema(
     ("program_id", T.LongType()), ("name", T.StringType()), ("channel", T.StringType()),
     ("status", T.StringType()), ("workspace", T.StringType()))
 
-# Changes of the dimension and the fact, per batch of raw rows.
+# Changes of activity versions, the dimension and the fact, per batch of raw rows.
+ACTIVITY_VERSIONS = _schema(
+    ("activity_id", T.LongType()), ("sign", T.IntegerType()), ("_seq", T.LongType()),
+    ("lead_id", T.LongType()), ("activity_type", T.StringType()),
+    ("primary_attribute_value", T.StringType()), ("activity_ts", T.TimestampType()),
+    ("program_id", T.LongType()), ("since", T.LongType()), ("batch", T.LongType()))
+
 DIMENSION_CHANGES = _schema(
     ("activity_id", T.LongType()), ("lead_id", T.LongType()), ("activity_type", T.StringType()),
     ("primary_attribute_value", T.StringType()), ("activity_ts", T.TimestampType()),

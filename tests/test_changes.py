@@ -67,6 +67,23 @@ def test_only_changed_rows_go_out_and_come_in(small_model):
     assert counts == {(0, 7): 2, (1, 7): 2, (3, 7): 1, (3, 8): 1}
 
 
+def test_versions_of_other_activities_are_left_alone(small_model):
+    """A batch stores versions of the activities it names only, also when a program is renamed."""
+    found = {(r.batch, r.activity_id, r.sign, r.since) for r in small_model._versions().collect()}
+    assert found == {(0, 1, 1, 0), (0, 2, 1, 0), (3, 2, -1, 0), (3, 2, 1, 3)}
+
+
+def test_a_late_older_version_stays_replaced(spark, tmp_path):
+    """Its lead and program have no say, and later changes of the current ones still count."""
+    model = ActivityModel(spark, str(tmp_path / "model"))
+    batches = [([activity_row(1, 10, 7, 5)], [program(7, 1, "Spring"), program(8, 2, "Fall")]), ([activity_row(1, 11, 8, 3)], []),
+               ([], [program(8, 3, "Fall 2")]), ([], [program(7, 4, "Spring 2")])]
+    for number, (acts, programs) in enumerate(batches):
+        model.apply_batch(number, spark.createDataFrame(acts, ACTIVITY_LOG), None, spark.createDataFrame(programs, PROGRAM_FEED))
+    changes = {(r.batch, r.sign, r.program_name) for r in model.dimension_changes().collect()}
+    assert changes == {(0, 1, "Spring"), (3, -1, "Spring"), (3, 1, "Spring 2")}
+
+
 def test_published_records_have_tombstones(small_model):
     rows = small_model.fact_records().collect()
     seen = {(r.batch, r.program_name): r.record_value and json.loads(r.record_value)["nb_activities"] for r in rows}

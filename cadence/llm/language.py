@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import text as tx
 from cadence.llm.storage import unused
+from cadence.session import configure
 
 SAMPLE_TEXTS = 60               # excerpts that a language is learned from, about
 EXCERPT_CHARS = 300
@@ -142,7 +143,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     model knows no language. Ties go to the first language by name. Columns of
     ``docs`` with these names are replaced.
     """
-    known = docs.sparkSession.sparkContext.broadcast(model)
+    known = configure(docs.sparkSession).sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def judged(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cadence.llm import text as tx
 from cadence.llm.components import components
 from cadence.llm.storage import stored
+from cadence.session import configure
 
 HALVES = 8
 ROWS = 2
@@ -164,6 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its members' rarest shingles finds all links between them. Pairs whose sketches differ
     too much are not looked at in full.
     """
+    configure(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(rows.mapInArrow(lambda it: _profiles(it, shingle_words),
                                       "id long, n_shingles long, digest long, bands array<long>, sketch array<long>"), "profiles")

@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for windows and month labels,
 # adaptive execution for runtime join selection, skew splitting and partition
-# coalescing.
+# coalescing, and Arrow batches of a few MB, as each is held several times over
+# by a task and its Python worker.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Settings that only a new session can take: without recording where each column

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -357,3 +358,12 @@ def test_empty_tables(spark, docs):
     assert mixing.mix_sources(none).count() == 0
     assert language.identify_languages(none, language.learn_languages(none)).count() == 0
     assert personal_data.learn(none) == {}
+
+
+@pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, lambda df: language.identify_languages(df, language.build_model({}))])
+def test_long_texts_reach_python_in_small_batches(spark, operator):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 1000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 4000).alias("text"))
+    operator(texts.limit(2))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert sizes.agg(F.max("size")).first()[0] < 5 << 20
